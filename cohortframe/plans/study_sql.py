@@ -413,7 +413,6 @@ SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows,
 FROM visits GROUP BY ALL
 """
 
-INGEST_SCHOOL_TYPES_SQL = "SELECT DISTINCT school, school_type FROM school_types"
 
 INGEST_HEADCOUNTS_SQL = " UNION ALL ".join(
     f"SELECT building_irn, '{c}' AS column_name, {c} AS value FROM headcounts "
