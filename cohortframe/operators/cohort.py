@@ -51,7 +51,7 @@ def mental_health_dx(code: Column, params: StudyParams) -> Column:
 
 def categories_lookup(dx_categories: DataFrame, params: StudyParams) -> DataFrame:
     cats = dx_categories.select(F.col("dx_code").alias("_cat_code"), "category")
-    return lookup(dx_categories, cats, params.broadcast_rows)
+    return lookup(cats, params.broadcast_rows)
 
 
 def emergency_cohort(
@@ -104,7 +104,7 @@ def unit_rule_matches(stays: DataFrame, unit_rules: DataFrame, params: StudyPara
     r = unit_rules.select(
         F.col("unit").alias("_rule_unit"), "from_ts", "to_ts", "from_inclusive", "to_inclusive"
     )
-    r = lookup(unit_rules, r, params.broadcast_rows)
+    r = lookup(r, params.broadcast_rows)
     t = stays["admitted_at"]
     from_ok = r["from_ts"].isNull() | F.when(r["from_inclusive"], t >= r["from_ts"]).otherwise(t > r["from_ts"])
     to_ok = r["to_ts"].isNull() | F.when(r["to_inclusive"], t <= r["to_ts"]).otherwise(t < r["to_ts"])

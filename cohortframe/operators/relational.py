@@ -52,7 +52,7 @@ def join_null_safe(
     return joined.select(*key_cols, *rest_l, *rest_r)
 
 
-def lookup(df: DataFrame, table: DataFrame, max_rows: int) -> DataFrame:
+def lookup(table: DataFrame, max_rows: int) -> DataFrame:
     """Mark a lookup table for broadcast when it is proven to be small.
 
     The check reads at most ``max_rows + 1`` rows. A lookup over the bound is
@@ -134,7 +134,7 @@ def number_within_groups(
             F.lit(0),
         ),
     ).drop("_n")
-    offsets = lookup(df, offsets, max_broadcast_rows)
+    offsets = lookup(offsets, max_broadcast_rows)
     out = join_null_safe(positioned, offsets, ["_part", *groups], "inner")
     number = F.col("_pos") - F.col("_first") + F.col("_offset") + 1
     return out.withColumn(out_col, number.cast("bigint")).drop("_part", "_pos", "_first", "_offset")

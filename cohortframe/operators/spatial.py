@@ -58,7 +58,7 @@ def points_in_polygons(
     A label appears once per point even when several of its parts contain it.
     """
     cells = polygon_cells(polygons, label, cell)
-    cells = lookup(polygons, cells, max_broadcast_rows)
+    cells = lookup(cells, max_broadcast_rows)
     pts = points.withColumn("_cx", cell_of(F.col(lon), cell)).withColumn("_cy", cell_of(F.col(lat), cell))
     pairs = pts.join(cells, ["_cx", "_cy"], "inner")
     hits = pairs.where(part_contains(F.col("part"), F.col(lon), F.col(lat)))
@@ -120,6 +120,62 @@ def municipality_of_point(
     return hits.select(*keys, "municipality")
 
 
+def area_cells(municipalities: DataFrame, neighborhoods: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Grid cells of both boundary layers, tagged with their layer and label."""
+    munis = select_boundaries(municipalities, params).select(F.col("municipality").alias("label"), "parts")
+    nbhd = renamed_neighborhoods(neighborhoods, params).select(F.col("neighborhood").alias("label"), "parts")
+    m = polygon_cells(munis, "label", params.grid_cell).withColumn("layer", F.lit("municipality"))
+    n = polygon_cells(nbhd, "label", params.grid_cell).withColumn("layer", F.lit("neighborhood"))
+    return m.unionByName(n)
+
+
+def area_of_keys(
+    located: DataFrame,
+    municipalities: DataFrame,
+    neighborhoods: DataFrame,
+    keys: Sequence[str],
+    params: StudyParams = DEFAULT,
+) -> DataFrame:
+    """Area of every geocoded key in one pass over the keys.
+
+    Located keys: outside every municipality 'Out of district'; in a
+    municipality other than the core city its name; in the core city the
+    containing neighbourhood, and no row when none contains it. Keys that no
+    tier located get the keyword fallback label (when their street is known).
+
+    The keys are left-joined once to the grid cells of both layers, with the
+    exact containment test in the join condition, and the hits are folded per
+    key, so the keys are read once whatever the outcome.
+    """
+    keys = list(keys)
+    cell = params.grid_cell
+    cells = area_cells(municipalities, neighborhoods, params).withColumnsRenamed({"_cx": "_ccx", "_cy": "_ccy"})
+    cells = lookup(cells, params.broadcast_rows)
+    pts = located.withColumn("_cx", cell_of(F.col("lon"), cell)).withColumn("_cy", cell_of(F.col("lat"), cell))
+    cond = (
+        (pts["_cx"] == cells["_ccx"])
+        & (pts["_cy"] == cells["_ccy"])
+        & part_contains(cells["part"], pts["lon"], pts["lat"])
+    )
+    pairs = pts.join(cells, cond, "left")
+    folded = pairs.groupBy(*keys, "tier").agg(
+        F.max(F.when(F.col("layer") == "municipality", F.col("label"))).alias("_muni"),
+        F.max(F.when(F.col("layer") == "neighborhood", F.col("label"))).alias("_nbhd"),
+    )
+    from cohortframe.operators.address import fallback_label
+
+    area = (
+        F.when(
+            F.col("tier").isNull(),
+            F.when(F.col("street").isNotNull(), fallback_label(F.col("street"), F.col("city"), params)),
+        )
+        .when(F.col("_muni").isNull(), F.lit(params.outside_label))
+        .when(F.col("_muni") != F.lit(params.core_city), F.col("_muni"))
+        .otherwise(F.col("_nbhd"))
+    )
+    return folded.select(*keys, area.alias("area")).where(F.col("area").isNotNull())
+
+
 def assign_area(
     points: DataFrame,
     municipalities: DataFrame,
@@ -131,18 +187,4 @@ def assign_area(
     in a municipality other than the core city its name; in the core city the
     neighbourhood containing it, and no row when none does.
     """
-    keys = list(keys)
-    pts = points.select(*keys, "lon", "lat")
-    in_muni = municipality_of_point(pts, municipalities, keys, params)
-    placed = pts.join(in_muni, keys, "left")
-    outside = placed.where(F.col("municipality").isNull()).select(
-        *keys, F.lit(params.outside_label).alias("area")
-    )
-    other = placed.where(F.col("municipality") != params.core_city).select(
-        *keys, F.col("municipality").alias("area")
-    )
-    core = placed.where(F.col("municipality") == params.core_city).select(*keys, "lon", "lat")
-    nbhd = renamed_neighborhoods(neighborhoods, params)
-    in_nbhd = points_in_polygons(core, nbhd, "neighborhood", params.grid_cell, max_broadcast_rows=params.broadcast_rows)
-    inner = in_nbhd.select(*keys, F.col("neighborhood").alias("area"))
-    return outside.unionByName(other).unionByName(inner)
+    return area_of_keys(points.where(F.col("tier").isNotNull()), municipalities, neighborhoods, keys, params)

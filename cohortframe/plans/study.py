@@ -21,7 +21,7 @@ from cohortframe.operators import cohort as co
 from cohortframe.operators import population as pop
 from cohortframe.operators import reports as rep
 from cohortframe.operators import spatial as sp
-from cohortframe.session import run_folder
+from cohortframe.session import checkpointed, run_folder
 from cohortframe.sources.sinks import read_report_csv, write_report_csv, write_table, write_table_and_read
 from cohortframe.sources.tables import Tables
 
@@ -66,8 +66,13 @@ class Study:
 
     @cached_property
     def merged_wide(self) -> DataFrame:
-        """Merged encounters, keeping the raw home address for area assignment."""
-        return co.merge_encounters(self.linked, keep=KEY)
+        """Merged encounters, keeping the raw home address for area assignment.
+
+        The linked rows are checkpointed first: the merge joins a per-encounter
+        aggregate back to them, and without it both sides would rerun the
+        cohort joins.
+        """
+        return co.merge_encounters(checkpointed(self.linked), keep=KEY)
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -111,9 +116,7 @@ class Study:
     def areas(self, located: DataFrame | None = None) -> DataFrame:
         """Area per cleaned key: spatial assignment for located keys, fallback for the rest."""
         located = located if located is not None else self.located
-        pts = located.where(F.col("tier").isNotNull())
-        spatial = sp.assign_area(pts, self.t.municipalities, self.t.neighborhoods, KEY, self.p)
-        return spatial.unionByName(addr.fallback_area(located, self.p))
+        return sp.area_of_keys(located, self.t.municipalities, self.t.neighborhoods, KEY, self.p)
 
     def encounter_areas(self, located: DataFrame | None = None) -> DataFrame:
         m = self.merged_wide

@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/cohortframe/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a frame feeds more than one branch of a plan (for example an
+    aggregate joined back to its own input), so the upstream joins run once,
+    and so a lost executor does not force them to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
