@@ -118,7 +118,7 @@ class StudyParams:
     grid_cell: float = 0.05
     # Approximate queries: relative standard deviation of the distinct-count sketch
     # and accuracy of the quantile sketch.
-    distinct_rsd: float = 0.005
+    distinct_rsd: float = 0.01
     quantile_accuracy: int = 10000
     # Roster expansion: slots generated per chunk, so no array grows with a stratum.
     roster_chunk: int = 4096
