@@ -61,6 +61,41 @@ def grade_report(
     return out.where(F.col("grade_no") < 14)
 
 
+def annual_grade_report(encounters: DataFrame, enrollment: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Per school year and grade: counts and rates per 1,000 students of that grade.
+
+    The cumulative report divides several years of encounters by one
+    headcount; this one divides each school year's encounters by it, so the
+    rates read as annual rates. Only (year, grade) pairs with encounters and an
+    enrollment row appear; grades past 12 are dropped.
+    """
+    m = grade_measures(with_school_grade(encounters, params), ["school_year"])
+    j = m.join(enrollment, "grade", "inner")
+    s = F.col("students")
+    return j.select(
+        "school_year", "grade", "patients", "admissions", "ed", "encounters",
+        s.cast("bigint").alias("students"),
+        rate_per(F.col("patients"), s, params.rate_scale).alias("patient_rate"),
+        rate_per(F.col("encounters"), s, params.rate_scale).alias("encounter_rate"),
+        grade_number(F.col("grade")).cast("int").alias("grade_no"),
+    ).where(F.col("grade_no") < 14)
+
+
+def school_type_report(frame: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Per school type: distinct students, patients and encounters of the frame, and rates."""
+    agg = frame.groupBy("school_type").agg(
+        F.count_distinct("personal_id").alias("students"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.count_distinct("encounter_id").alias("encounters"),
+    )
+    return agg.withColumns(
+        {
+            "patient_rate": rate_per(F.col("patients"), F.col("students"), params.rate_scale),
+            "encounter_rate": rate_per(F.col("encounters"), F.col("students"), params.rate_scale),
+        }
+    )
+
+
 def stratum_report(frame: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
     """Per (school, race, gender): distinct students, patients and encounters, and rates."""
     agg = frame.groupBy("school", "race", "gender").agg(

@@ -403,6 +403,18 @@ def top_strata_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.top_by_rate(rep.stratum_report(s.frame(materialize=True), s.p))
 
 
+def annual_grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school year and grade: patients, encounters and annual rates per 1,000 students."""
+    s = Study(spark, data_dir)
+    return rep.annual_grade_report(s.merged, s.enrollment, s.p)
+
+
+def school_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school type: students, patients, encounters and rates from the population frame."""
+    s = Study(spark, data_dir)
+    return rep.school_type_report(s.frame(materialize=True), s.p)
+
+
 # ---- addresses ---------------------------------------------------------
 
 

@@ -361,6 +361,27 @@ FROM stratum WHERE students >= 20
 ORDER BY encounter_rate DESC, school, race, gender LIMIT 10
 """
 
+ANNUAL_GRADE_REPORT_SQL = _with(COHORT_CTES, ENROLL_CTES) + """
+SELECT * FROM (
+  SELECT g.school_year, g.grade, count(DISTINCT g.person_id) AS patients,
+         CAST(sum(g.admission) AS BIGINT) AS admissions, CAST(sum(g.ed) AS BIGINT) AS ed,
+         count(*) AS encounters, e.students,
+         CASE WHEN e.students <> 0 THEN 1000.0 * count(DISTINCT g.person_id) / e.students END AS patient_rate,
+         CASE WHEN e.students <> 0 THEN 1000.0 * count(*) / e.students END AS encounter_rate,
+         CASE WHEN g.grade = 'K' THEN 1 ELSE CAST(g.grade AS INTEGER) + 1 END AS grade_no
+  FROM graded g JOIN enroll e ON g.grade = e.grade
+  GROUP BY g.school_year, g.grade, e.students
+) WHERE grade_no < 14
+"""
+
+SCHOOL_TYPE_REPORT_SQL = _with(COHORT_CTES, _STRATA_CELLS, FRAME_CTES) + """
+SELECT school_type, count(DISTINCT personal_id) AS students, count(DISTINCT patient_id) AS patients,
+       count(DISTINCT encounter_id) AS encounters,
+       1000.0 * count(DISTINCT patient_id) / count(DISTINCT personal_id) AS patient_rate,
+       1000.0 * count(DISTINCT encounter_id) / count(DISTINCT personal_id) AS encounter_rate
+FROM frame GROUP BY school_type
+"""
+
 GRADE_REPORT_BY_DISTRICT_SQL = _with(COHORT_CTES) + """
 , dschools AS (SELECT DISTINCT district, {short} AS school FROM headcounts),
 denc AS (SELECT g.*, d.district FROM graded g JOIN dschools d ON g.school = d.school),

@@ -37,6 +37,8 @@ CASES = [
     ("stratum_report", q.STRATUM_REPORT_SQL),
     ("top_strata_by_rate", q.TOP_STRATA_BY_RATE_SQL),
     ("grade_report_by_district", q.GRADE_REPORT_BY_DISTRICT_SQL),
+    ("annual_grade_report", q.ANNUAL_GRADE_REPORT_SQL),
+    ("school_type_report", q.SCHOOL_TYPE_REPORT_SQL),
     ("visits_by_site_month", q.VISITS_BY_SITE_MONTH_SQL),
     ("late_visits", q.LATE_VISITS_SQL),
     ("feed_quality_by_load_day", q.FEED_QUALITY_BY_LOAD_DAY_SQL),
