@@ -1,20 +1,24 @@
 """Keyed tables that merge each load of an extract, the latest load winning.
 
-A keyed table lives in one folder of a shared file system: every committed
-version is a parquet folder ``v00000001`` and a commit marker in
-``_commits`` names the batch that produced it. Merging a batch reads the
-latest committed version, unions the batch, keeps per key the rows with the
-greatest load time (distinct ties all stay, exact repeats once) and writes
-the next version; only then is the marker written. A batch that is already
-committed is skipped, and the merge itself is idempotent, so re-running a
-batch after a stop changes nothing. Readers always see a committed version.
+A keyed table lives in one folder of a shared file system. Rows are spread
+over a fixed number of buckets by a hash of the key. Merging a batch finds
+the buckets its keys fall in, reads only those buckets of the table, unions
+the batch, keeps per key the rows with the greatest load time (distinct
+ties all stay, exact repeats once) and writes the merged buckets to a new
+version folder ``v00000002/_bucket=k``; untouched buckets are not copied.
+A commit marker in ``_commits`` then records, for every bucket, the version
+folder that holds it, and the batch id. A batch that is already committed is
+skipped, and the merge itself is idempotent, so re-running a batch after a
+stop changes nothing. Readers only follow committed markers.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,19 +61,34 @@ class _Fs:
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order_col: str):
+    """A table keyed by ``keys`` where merges keep the rows with the latest ``order_col``.
+
+    ``buckets`` fixes how finely merges are confined: size it so a bucket holds
+    a few hundred megabytes at the table's expected size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        order_col: str,
+        buckets: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order_col = order_col
+        self.buckets = buckets
         self._fs = _Fs(spark, self.root)
 
-    def _commits(self) -> dict[int, str]:
+    def _commits(self) -> dict[int, dict]:
         out = {}
         for name in self._fs.list_names(f"{self.root}/_commits"):
             if name.isdigit():
-                out[int(name)] = self._fs.read_text(f"{self.root}/_commits/{name}").strip()
+                out[int(name)] = json.loads(self._fs.read_text(f"{self.root}/_commits/{name}"))
         return out
 
     def version(self) -> int:
@@ -77,24 +96,44 @@ class KeyedTable:
         return max(c) if c else 0
 
     def committed_batches(self) -> set[str]:
-        return set(self._commits().values())
+        return {c["batch"] for c in self._commits().values()}
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+    def _manifest(self) -> dict[int, int]:
+        c = self._commits()
+        return {int(k): v for k, v in c[max(c)]["buckets"].items()} if c else {}
+
+    def _paths(self, manifest: dict[int, int], buckets) -> list[str]:
+        return [f"{self.root}/v{manifest[b]:08d}/_bucket={b}" for b in sorted(buckets) if b in manifest]
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, manifest: dict[int, int], buckets) -> DataFrame:
+        paths = self._paths(manifest, buckets)
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v:08d}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        manifest = self._manifest()
+        return self._read_buckets(manifest, manifest.keys())
 
     def upsert(self, batch: DataFrame, batch_id: str | int) -> bool:
         """Merge one batch; returns False when that batch was already committed."""
         batch_id = str(batch_id)
-        if batch_id in self.committed_batches():
+        commits = self._commits()
+        if batch_id in {c["batch"] for c in commits.values()}:
             return False
-        v = self.version()
-        rows = self.read().unionByName(batch.select(*self.schema.fieldNames()))
-        merged = merge_latest(rows, self.keys, self.order_col)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{v + 1:08d}")
-        self._fs.write_text(f"{self.root}/_commits/{v + 1:08d}", batch_id)
+        v = max(commits) if commits else 0
+        manifest = {int(k): n for k, n in commits[v]["buckets"].items()} if commits else {}
+        incoming = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        current = self._read_buckets(manifest, touched).withColumn("_bucket", self._bucket())
+        merged = merge_latest(current.unionByName(incoming), self.keys, self.order_col)
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v{v + 1:08d}")
+        manifest.update({b: v + 1 for b in touched})
+        marker = {"batch": batch_id, "buckets": {str(b): n for b, n in sorted(manifest.items())}}
+        self._fs.write_text(f"{self.root}/_commits/{v + 1:08d}", json.dumps(marker))
         return True
 
 

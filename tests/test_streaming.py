@@ -96,3 +96,17 @@ def test_upsert_stream_of_stays(spark, odd_dir):
     start_upsert_stream(source, table, f"{out}/checkpoint").awaitTermination()
     start_upsert_stream(source, table, f"{out}/checkpoint").awaitTermination()
     assert _rows(table.read()) == _rows(merge_latest(stays, ["encounter_id", "unit"], "loaded_at"))
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
+    visits = read_table(spark, odd_dir, "visits")
+    table = KeyedTable(spark, run_folder(spark, "test_upsert_bucket"), SCHEMAS["visits"], ["encounter_id"], "loaded_at", 8)
+    table.upsert(visits, "all")
+    before = table._manifest()
+    one = visits.orderBy("encounter_id", "loaded_at").limit(1).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    assert table.upsert(one, "late")
+    after = table._manifest()
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1 and after[changed[0]] == table.version()
+    expected = merge_latest(visits.unionByName(one), ["encounter_id"], "loaded_at")
+    assert _rows(table.read()) == _rows(expected)
