@@ -100,3 +100,33 @@ def test_extract_sql_matches_cohorts(spark, sf001):
     for sql, name in ((jdbc.emergency_extract_sql(), "emergency_cohort"), (jdbc.inpatient_extract_sql(), "inpatient_cohort")):
         got = con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
         assert got == getattr(study, name)(spark, sf001).count()
+
+
+def _geojson_feature(r):
+    coords = [[[[v.lon, v.lat] for v in ring] for ring in part] for part in r.parts]
+    if len(coords) == 1:
+        geometry = {"type": "Polygon", "coordinates": coords[0]}
+    else:
+        geometry = {"type": "MultiPolygon", "coordinates": coords}
+    return {"type": "Feature", "properties": {"geoid": r.geoid, "namelsad": r.namelsad}, "geometry": geometry}
+
+
+def test_geojson_round_trip_of_boundaries(spark, sf001):
+    import json
+
+    from cohortframe.sources.boundaries import read_geojson
+
+    munis = read_table(spark, sf001, "municipalities").collect()
+    features = [_geojson_feature(r) for r in munis]
+    folder = run_folder(spark, "test_geojson")
+    local = folder[5:] if folder.startswith("file:") else folder
+    os.makedirs(os.path.join(local, "collection"))
+    os.makedirs(os.path.join(local, "sequence"))
+    with open(os.path.join(local, "collection", "layer.geojson"), "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": features}, fh)
+    with open(os.path.join(local, "sequence", "layer.geojsonl"), "w") as fh:
+        fh.write("\n".join(json.dumps(f) for f in features))
+    expected = sorted((r.geoid, r.namelsad, str(r.parts)) for r in munis)
+    for sub, seq in (("collection", False), ("sequence", True)):
+        got = read_geojson(spark, f"{folder}/{sub}", ["geoid", "namelsad"], sequence=seq).collect()
+        assert sorted((r.geoid, r.namelsad, str(r.parts)) for r in got) == expected
