@@ -7,19 +7,23 @@ counts late records whatever their delay, so no state may be dropped.
 
 Stateful jobs (deduplication, monthly counts) run a streaming aggregation in
 update mode and append each micro-batch's changed groups to a changelog
-sink, written idempotently per batch id; readers compact the changelog to
-the latest value per group.
+sink, written idempotently per batch id. The monthly job also recounts the
+months each batch touched and upserts them into a month table; the
+deduplicated feed is compacted from its changelog into a table on demand.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortframe.config import DEFAULT, StudyParams
 from cohortframe.operators import cohort as co
+from cohortframe.sources.sinks import write_table_and_read
 from cohortframe.sources.tables import SCHEMAS
+from cohortframe.streaming.upsert import KeyedTable
 
 RECORD = [
     "encounter_id", "record_no", "arrived_at", "discharged_at", "disposition", "site", "room",
@@ -76,6 +80,36 @@ def _changelog_writer(sink_dir: str):
     return write
 
 
+PATIENT_MONTHS = T.StructType(
+    [
+        T.StructField("person_id", T.StringType()),
+        T.StructField("visits", T.LongType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+MONTHLY_COUNTS = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        T.StructField("visits", T.LongType()),
+        T.StructField("patients", T.LongType()),
+        T.StructField("as_of_batch", T.LongType()),
+    ]
+)
+
+
+def monthly_table(spark: SparkSession, table_dir: str, buckets: int = 16) -> KeyedTable:
+    """The month table: one row per month, the latest recount winning."""
+    return KeyedTable(spark, table_dir, MONTHLY_COUNTS, ["month"], "as_of_batch", buckets)
+
+
+def _month_totals(patient_months: DataFrame) -> DataFrame:
+    latest = patient_months.groupBy("month", "person_id").agg(F.max("visits").alias("visits"))
+    return latest.groupBy("month").agg(
+        F.sum("visits").cast("bigint").alias("visits"), F.count(F.lit(1)).alias("patients")
+    )
+
+
 def start_monthly_counts(
     visits_stream: DataFrame,
     persons: DataFrame,
@@ -86,31 +120,53 @@ def start_monthly_counts(
     params: StudyParams = DEFAULT,
     available_now: bool = True,
     interval: str = "1 minute",
+    table_dir: str | None = None,
 ) -> StreamingQuery:
-    """Running visits per (contact month, patient), updated as late visits arrive.
-
-    The state holds one row per patient and month; distinct patients per
-    month are counted when the changelog is read (:func:`read_monthly_counts`).
+    """Running visits and patients per contact month, updated as late visits arrive.
+
+    The stream's state holds one row per patient and month. Each micro-batch
+    appends its changed (month, patient) counts to a changelog partitioned by
+    month and batch (rewritten whole if the batch is replayed); with
+    ``table_dir``, the months the batch touched are then recounted from the
+    changelog (partition-pruned to those months) and upserted into the month
+    table, so a month already written is updated in place.
     """
+    spark = visits_stream.sparkSession
     cohort = co.emergency_cohort(visits_stream, persons, demographics, dx_categories, params)
     per_patient = cohort.groupBy(
         F.trunc("contact_date", "month").alias("month"), "person_id"
     ).agg(F.count(F.lit(1)).alias("visits"))
-    w = (
-        per_patient.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changelog_writer(sink_dir))
-    )
+    table = monthly_table(spark, table_dir) if table_dir else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch_id")
+            .parquet(sink_dir)
+        )
+        if table is None:
+            return
+        log = spark.read.schema(PATIENT_MONTHS).parquet(sink_dir)
+        months = [r[0] for r in log.where(F.col("batch_id") == batch_id).select("month").distinct().collect()]
+        if not months:
+            return
+        totals = _month_totals(log.where(F.col("month").isin(months)))
+        table.upsert(totals.withColumn("as_of_batch", F.lit(batch_id).cast("long")), f"{checkpoint_dir}#{batch_id}")
+
+    w = per_patient.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(w, available_now, interval).start()
 
 
 def read_monthly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Compact the changelog: latest visits per (month, patient), then per month."""
-    log = spark.read.parquet(sink_dir)
-    latest = log.groupBy("month", "person_id").agg(F.max("visits").alias("visits"))
-    return latest.groupBy("month").agg(
-        F.sum("visits").cast("bigint").alias("visits"), F.count(F.lit(1)).alias("patients")
-    )
+    return _month_totals(spark.read.schema(PATIENT_MONTHS).parquet(sink_dir))
+
+
+def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained month table."""
+    return monthly_table(spark, table_dir).read().drop("as_of_batch")
 
 
 def start_dedup(
@@ -136,6 +192,11 @@ def start_dedup(
     return _trigger(w, available_now, interval).start()
 
 
+def write_dedup_table(spark: SparkSession, sink_dir: str, table_dir: str) -> DataFrame:
+    """Write the compacted deduplicated feed as a table and continue from it."""
+    return write_table_and_read(read_dedup(spark, sink_dir), table_dir)
+
+
 def read_dedup(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Compact the changelog: first load time only decreases and copies only grow."""
     log = spark.read.parquet(sink_dir)

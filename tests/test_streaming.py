@@ -51,7 +51,7 @@ def test_dedup_and_monthly_streams_match_batch(spark, odd_dir):
         q1.awaitTermination()
         q2 = feed.start_monthly_counts(
             feed.read_feed(spark, landing, max_files_per_trigger=1), t.persons, t.demographics, t.dx_categories,
-            f"{out}/monthly", f"{out}/c2",
+            f"{out}/monthly", f"{out}/c2", table_dir=f"{out}/months",
         )
         q2.awaitTermination()
         if step == 0:
@@ -65,6 +65,7 @@ def test_dedup_and_monthly_streams_match_batch(spark, odd_dir):
         F.count(F.lit(1)).alias("visits"), F.count_distinct("person_id").alias("patients")
     )
     assert _rows(feed.read_monthly_counts(spark, f"{out}/monthly")) == _rows(monthly)
+    assert _rows(feed.read_monthly_table(spark, f"{out}/months")) == _rows(monthly)
 
 
 def _latest_visits(visits):
