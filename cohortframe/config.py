@@ -55,6 +55,8 @@ class StudyParams:
     ed_site_contains: tuple[str, ...] = ("URGENT",)
     # Emergency visits: room substrings that drop a visit.
     ed_room_contains: tuple[str, ...] = ("URG", "MAS", "UC", "AND", "GRN")
+    # Substring exclusions compare text exactly unless this is False.
+    ed_match_case: bool = True
     # Raw street prefix of the shared shelter address, left out of geocoding.
     shelter_prefix: str = "222 "
     # School year starts on this month and day; years are clamped to [lo, hi].
@@ -64,6 +66,10 @@ class StudyParams:
     days_per_year: float = 365.25
     # Rates are per this many students.
     rate_scale: float = 1000.0
+    # Fills for suppressed or unreadable headcount margins, by column. Latino is
+    # always filled with 1; other margins stay null (and fail the roster) unless
+    # a fill is given here, e.g. (("black", 0.0),).
+    count_fills: tuple[tuple[str, float], ...] = ()
     # School names: first-match replacements then an exact map (official to short).
     school_edits: tuple[tuple[str, str], ...] = (("High School", "HS"), (".", ""))
     school_names: tuple[tuple[str, str], ...] = (

@@ -97,12 +97,12 @@ def parse_decimal(c: Column | str, token: str = "< 10") -> Column:
     return F.when((c != F.lit(token)) & c.rlike(DECIMAL), c.try_cast("double"))
 
 
-def contains_any(c: Column | str, needles: Iterable[str]) -> Column:
-    """OR of case-sensitive substring tests; null text gives null."""
-    c = _col(c)
+def contains_any(c: Column | str, needles: Iterable[str], case_sensitive: bool = True) -> Column:
+    """OR of substring tests (case-sensitive unless asked otherwise); null text gives null."""
+    c = _col(c) if case_sensitive else F.lower(_col(c))
     out = None
     for n in needles:
-        t = c.contains(n)
+        t = c.contains(n if case_sensitive else n.lower())
         out = t if out is None else (out | t)
     return out if out is not None else F.lit(False)
 

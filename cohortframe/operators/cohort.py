@@ -71,10 +71,10 @@ def emergency_cohort(
     """
     v = visits.where(
         (F.col("arrived_at") >= F.lit(params.since))
-        & ~contains_any("disposition", params.ed_disposition_contains)
+        & ~contains_any("disposition", params.ed_disposition_contains, params.ed_match_case)
         & ~F.col("disposition").isin(*params.ed_disposition_equals)
-        & ~contains_any("site", params.ed_site_contains)
-        & ~contains_any("room", params.ed_room_contains)
+        & ~contains_any("site", params.ed_site_contains, params.ed_match_case)
+        & ~contains_any("room", params.ed_room_contains, params.ed_match_case)
         & mental_health_dx(F.col("dx_code"), params)
     ).select(
         "encounter_id", "record_no",

@@ -22,14 +22,21 @@ RACES = ("Black", "Other", "Hispanic")
 GENDERS = ("Male", "Female")
 
 
-def unsuppress_counts(headcounts: DataFrame, token: str = SUPPRESSED) -> DataFrame:
+def unsuppress_counts(
+    headcounts: DataFrame, token: str = SUPPRESSED, fills: tuple[tuple[str, float], ...] = ()
+) -> DataFrame:
     """Numbers for the count cells, with the study's imputation.
 
     The token and any text that is not a plain decimal number become null;
+    ``fills`` gives values for null cells of other columns (none by default);
     a null Latino count is imputed as 1 (``hispanic``); ``total`` is female
     plus male and ``other`` is total less Hispanic and Black students.
     """
-    cols = {c: parse_decimal(c, token) for c in COUNT_COLUMNS}
+    fill = dict(fills)
+    cols = {
+        c: F.coalesce(parse_decimal(c, token), F.lit(float(fill[c]))) if c in fill else parse_decimal(c, token)
+        for c in COUNT_COLUMNS
+    }
     typed = headcounts.select("building_irn", "district", "school", *[v.alias(k) for k, v in cols.items()])
     return (
         typed.withColumn("hispanic", F.coalesce(F.col("latino"), F.lit(1.0)))
@@ -75,7 +82,9 @@ def allocate_strata(counts: DataFrame, keys: list[str]) -> DataFrame:
 def school_strata(headcounts: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
     """Estimated students by school (short name), race and gender for the study district."""
     district = headcounts.where(F.col("district") == params.district)
-    counts = unsuppress_counts(district).withColumn("school", short_school_name(F.col("school"), params))
+    counts = unsuppress_counts(district, fills=params.count_fills).withColumn(
+        "school", short_school_name(F.col("school"), params)
+    )
     return allocate_strata(counts, ["school"])
 
 
@@ -155,7 +164,7 @@ def district_slot_totals(headcounts: DataFrame, params: StudyParams = DEFAULT) -
 
     Buildings whose estimate is null are left out of the sum and counted.
     """
-    cells = allocate_strata(unsuppress_counts(headcounts), ["district", "building_irn"])
+    cells = allocate_strata(unsuppress_counts(headcounts, fills=params.count_fills), ["district", "building_irn"])
     return cells.groupBy("district", "race", "gender").agg(
         F.sum("students").cast("bigint").alias("students"),
         F.count_distinct(F.when(F.col("students").isNull(), F.col("building_irn"))).alias("unknown_buildings"),

@@ -213,3 +213,24 @@ def test_quarantine_finds_only_bad_cells(spark):
     typed = pop.typed_headcounts(df).first()
     assert typed.grade_k == 12 and typed.grade_1 is None and typed.grade_1_suppressed is True
     assert len(COUNT_COLUMNS) == 19
+
+
+def test_fills_for_suppressed_margins_are_opt_in(spark):
+    from cohortframe.config import StudyParams
+
+    df = _headcount(spark, male="60", female="40", black="< 10", latino="5")
+    assert _strata(df) == {
+        ("Black", "Male"): None, ("Black", "Female"): None, ("Other", "Male"): None,
+        ("Other", "Female"): None, ("Hispanic", "Male"): 3, ("Hispanic", "Female"): 2,
+    }
+    filled = {(r.race, r.gender): r.students for r in pop.school_strata(df, StudyParams(count_fills=(("black", 0.0),))).collect()}
+    assert filled[("Black", "Male")] == 0 and filled[("Other", "Male")] == 57 and filled[("Other", "Female")] == 38
+
+
+def test_exclusions_can_ignore_case(spark):
+    from cohortframe.functions.text import contains_any
+
+    df = spark.createDataFrame([("Urgent Care",), ("MAIN ED",), (None,)], "site string")
+    exact = [r.x for r in df.select(contains_any("site", ["URGENT"]).alias("x")).collect()]
+    loose = [r.x for r in df.select(contains_any("site", ["URGENT"], case_sensitive=False).alias("x")).collect()]
+    assert exact == [False, False, None] and loose == [True, False, None]
