@@ -222,7 +222,7 @@ def population_frame(
         F.col("gender"), F.lit("|"), F.col("student_id").cast("string"),
     )
     frame = frame.withColumn("personal_id", F.coalesce(F.col("person_id"), synthetic))
-    types = school_types.select("school", "school_type").distinct()
+    types = lookup(school_types.select("school", "school_type").distinct(), params.broadcast_rows)
     frame = frame.join(types, "school", "inner")
     label = F.col("school")
     for token in params.report_label_removals:

@@ -21,6 +21,7 @@ from cohortframe.operators import cohort as co
 from cohortframe.operators import population as pop
 from cohortframe.operators import reports as rep
 from cohortframe.operators import spatial as sp
+from cohortframe.operators.relational import lookup
 from cohortframe.session import checkpointed, run_folder
 from cohortframe.sources.sinks import read_report_csv, write_report_csv, write_table, write_table_and_read
 from cohortframe.sources.tables import Tables
@@ -297,7 +298,7 @@ def grade_report_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("district", F.col("short_name").alias("school"))
         .distinct()
     )
-    enc = s.merged.join(schools, "school", "inner")
+    enc = s.merged.join(lookup(schools, s.p.broadcast_rows), "school", "inner")
     enrollment = pop.grade_enrollment(s.t.headcounts, by_district=True)
     return rep.grade_report(enc, enrollment, s.p, keys=["district"])
 
