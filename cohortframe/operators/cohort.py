@@ -183,6 +183,9 @@ def merge_encounters(linked: DataFrame, keep: list[str] | None = None) -> DataFr
     """Merge the feeds per encounter: ed becomes the group's maximum and only
     rows with the group's highest admission flag stay (ties stay, repeats stay).
     Race is recoded to the study's three groups and ethnicity dropped.
+    The encounter id must be non-null (both feeds guarantee it); the maxima
+    are joined back on plain equality, which adaptive execution can split
+    when one encounter holds many rows.
     """
     merged = keep_group_max(linked, ["encounter_id"], "admission", spread_cols=["ed"])
     merged = merged.withColumn("race", recode_race(F.col("ethnicity"), F.col("race")))
