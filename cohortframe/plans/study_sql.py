@@ -528,3 +528,33 @@ FROM municipalities WHERE state = 'NE' AND county = 'Larkin' AND year = 2021
         _replace_first(_replace_first(_replace_first("namelsad", " city", ""), " village", ""), "The Village of ", "")
     ).replace("{", "{{").replace("}", "}}")
 )
+
+
+def _odd_crossings(ring: str) -> str:
+    """Ray casting in SQL: the ray going right from (pt.lon, pt.lat) crosses ``ring`` an odd number of times."""
+    a, b = f"{ring}[i]", f"{ring}[i + 1]"
+    return (
+        f"(len(list_filter(range(1, len({ring})), lambda i: (({a}.lat > pt.lat) <> ({b}.lat > pt.lat)) "
+        f"AND (pt.lon < {a}.lon + (pt.lat - {a}.lat) * ({b}.lon - {a}.lon) / ({b}.lat - {a}.lat)))) % 2 = 1)"
+    )
+
+
+_MUNI_NAME = _title(
+    _replace_first(_replace_first(_replace_first("namelsad", " city", ""), " village", ""), "The Village of ", "")
+)
+
+MUNICIPALITY_OF_POINT_SQL = _with(ADDRESS_CTES) + f"""
+, located AS (SELECT street, city, state, postal, lon, lat FROM cascade WHERE tier IS NOT NULL),
+mparts AS (
+  SELECT {_MUNI_NAME} AS municipality, unnest(parts) AS part
+  FROM municipalities WHERE state = 'NE' AND county = 'Larkin' AND year = 2021
+)
+SELECT DISTINCT pt.street, pt.city, pt.state, pt.postal, m.municipality
+FROM located pt JOIN mparts m
+  ON pt.lon BETWEEN list_min(list_transform(m.part[1], lambda v: v.lon))
+                AND list_max(list_transform(m.part[1], lambda v: v.lon))
+ AND pt.lat BETWEEN list_min(list_transform(m.part[1], lambda v: v.lat))
+                AND list_max(list_transform(m.part[1], lambda v: v.lat))
+WHERE {_odd_crossings("m.part[1]")}
+  AND NOT coalesce(list_bool_or(list_transform(m.part[2:], lambda h: {_odd_crossings("h")})), false)
+"""

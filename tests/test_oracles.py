@@ -51,6 +51,7 @@ CASES = [
     ("fallback_area", q.FALLBACK_AREA_SQL),
     ("address_dimension", q.ADDRESS_DIMENSION_SQL),
     ("ingest_boundaries", q.INGEST_BOUNDARIES_SQL),
+    ("municipality_of_point", q.MUNICIPALITY_OF_POINT_SQL),
 ]
 
 COLUMNS = {"address_dimension": ["street", "city", "state", "postal"]}
