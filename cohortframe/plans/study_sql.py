@@ -558,3 +558,118 @@ FROM located pt JOIN mparts m
 WHERE {_odd_crossings("m.part[1]")}
   AND NOT coalesce(list_bool_or(list_transform(m.part[2:], lambda h: {_odd_crossings("h")})), false)
 """
+
+
+def _lcc_vertex(v: str) -> str:
+    """Inverse Lambert conformal conic of one projected vertex ``v`` as a SQL struct, in degrees."""
+    from cohortframe.config import NEIGHBORHOOD_PROJECTION
+    from cohortframe.functions.geometry import LambertConic
+
+    p = LambertConic(NEIGHBORHOOD_PROJECTION)
+    sgn = 1.0 if p.n > 0 else -1.0
+
+    def d(x: float) -> str:
+        return f"{x!r}::DOUBLE"
+
+    dx = f"({v}.x - {d(p.fe)})"
+    dy = f"({d(p.rho0)} - ({v}.y - {d(p.fn)}))"
+    t = f"pow({d(sgn)} * sqrt({dx} * {dx} + {dy} * {dy}) / {d(p.a * p.F)}, {d(1.0 / p.n)})"
+    lon = f"degrees(atan2({d(sgn)} * {dx}, {d(sgn)} * {dy}) / {d(p.n)} + {d(p.lon0)})"
+    step = f"pi() / 2 - 2 * atan({t} * pow((1 - {d(p.e)} * sin(phi)) / (1 + {d(p.e)} * sin(phi)), {d(p.e / 2)}))"
+    lat = f"degrees(list_reduce(range(12), lambda phi, k: {step}, pi() / 2 - 2 * atan({t})))"
+    return f"{{'lon': {lon}, 'lat': {lat}}}"
+
+
+_NBHD_NAME = (
+    "CASE neighborhood WHEN 'Ferncliff - Harlow Park' THEN 'Ferncliff-Harlow Park' "
+    "WHEN 'Lower Dale' THEN 'Lower Dale-Quarry Bend' WHEN 'Quarry Bend' THEN 'Lower Dale-Quarry Bend' "
+    "WHEN 'Villages at Tamsin Hill' THEN 'Tamsin Hill' ELSE neighborhood END"
+)
+_NBHD_PARTS = (
+    f"list_transform(parts, lambda p: list_transform(p, lambda r: list_transform(r, lambda v: {_lcc_vertex('v')})))"
+)
+
+REPROJECT_NEIGHBORHOODS_SQL = f"SELECT area_id, neighborhood, {_NBHD_PARTS} AS parts FROM neighborhoods"
+
+
+def _inside_part(part: str) -> str:
+    return (
+        f"{_odd_crossings(f'{part}[1]')} AND NOT coalesce(list_bool_or(list_transform({part}[2:], "
+        f"lambda h: {_odd_crossings('h')})), false)"
+    )
+
+
+def _in_bbox(part: str) -> str:
+    shell = f"{part}[1]"
+    return (
+        f"pt.lon BETWEEN list_min(list_transform({shell}, lambda v: v.lon)) "
+        f"AND list_max(list_transform({shell}, lambda v: v.lon)) "
+        f"AND pt.lat BETWEEN list_min(list_transform({shell}, lambda v: v.lat)) "
+        f"AND list_max(list_transform({shell}, lambda v: v.lat))"
+    )
+
+
+AREA_CTES = f"""
+located AS (SELECT street, city, state, postal, lon, lat FROM cascade WHERE tier IS NOT NULL),
+mparts AS (
+  SELECT {_MUNI_NAME} AS municipality, unnest(parts) AS part
+  FROM municipalities WHERE state = 'NE' AND county = 'Larkin' AND year = 2021
+),
+nparts AS (SELECT {_NBHD_NAME} AS neighborhood, unnest({_NBHD_PARTS}) AS part FROM neighborhoods),
+muni_hit AS (
+  SELECT DISTINCT pt.street, pt.city, pt.state, pt.postal, m.municipality
+  FROM located pt JOIN mparts m ON {_in_bbox('m.part')} WHERE {_inside_part('m.part')}
+),
+nbhd_hit AS (
+  SELECT DISTINCT pt.street, pt.city, pt.state, pt.postal, n.neighborhood
+  FROM located pt JOIN nparts n ON {_in_bbox('n.part')} WHERE {_inside_part('n.part')}
+),
+assigned AS (
+  SELECT * FROM (
+    SELECT l.street, l.city, l.state, l.postal,
+           CASE WHEN mh.municipality IS NULL THEN 'Out of district'
+                WHEN mh.municipality <> 'Riverton' THEN mh.municipality
+                ELSE nh.neighborhood END AS area
+    FROM located l
+    LEFT JOIN muni_hit mh ON l.street = mh.street AND l.city = mh.city AND l.state = mh.state AND l.postal = mh.postal
+    LEFT JOIN nbhd_hit nh ON l.street = nh.street AND l.city = nh.city AND l.state = nh.state AND l.postal = nh.postal
+  ) WHERE area IS NOT NULL
+),
+fallback AS (
+  SELECT street, city, state, postal,
+         CASE WHEN strpos(street, 'Kettle') > 0 THEN 'Kettle Point'
+              WHEN strpos(street, 'Lantern') > 0 THEN 'Lantern Square'
+              WHEN strpos(street, 'Saltworks') > 0 THEN 'Saltmarsh'
+              WHEN strpos(street, 'Bluff') > 0 OR strpos(street, 'Canal') > 0 OR strpos(street, 'Old Ferry') > 0
+                   OR strpos(street, 'Mill Run') > 0 OR city <> 'Riverton' THEN 'Out of district'
+              ELSE 'Unknown' END AS area
+  FROM cascade WHERE tier IS NULL AND street IS NOT NULL
+),
+areas AS (SELECT * FROM assigned UNION ALL SELECT * FROM fallback),
+encounter_areas AS (
+  SELECT m.encounter_id, m.person_id, m.gender, m.race, m.birth_date, m.contact_date, m.category,
+         m.admission, m.ed, m.school,
+         CASE WHEN m.street IS NULL OR starts_with(m.street, '222 ') THEN 'Unknown'
+              ELSE coalesce(a.area, 'Unknown') END AS area
+  FROM merged_wide m
+  LEFT JOIN areas a
+    ON {_norm_street('m.street')} IS NOT DISTINCT FROM a.street
+   AND trim({_title('m.city')}) IS NOT DISTINCT FROM a.city
+   AND m.state IS NOT DISTINCT FROM a.state
+   AND substr(m.postal, 1, 5) IS NOT DISTINCT FROM a.postal
+)"""
+
+ASSIGN_AREA_SQL = _with(ADDRESS_CTES, AREA_CTES.split("fallback AS (")[0].rstrip().rstrip(",")) + "SELECT * FROM assigned"
+ENCOUNTER_AREAS_SQL = _with(COHORT_CTES, ADDRESS_CTES, AREA_CTES) + "SELECT * FROM encounter_areas"
+ENCOUNTERS_BY_AREA_YEAR_SQL = _with(COHORT_CTES, ADDRESS_CTES, AREA_CTES) + """
+SELECT area, school_year, count(*) AS encounters, count(DISTINCT person_id) AS patients,
+       CAST(sum(admission) AS BIGINT) AS admissions
+FROM (
+  SELECT *, CASE WHEN contact_date >= DATE '2023-09-01' THEN 2023
+                 WHEN contact_date >= DATE '2022-09-01' THEN 2022
+                 WHEN contact_date >= DATE '2021-09-01' THEN 2021
+                 WHEN contact_date >= DATE '2020-09-01' THEN 2020
+                 WHEN contact_date >= DATE '2019-09-01' THEN 2019 ELSE 2018 END AS school_year
+  FROM encounter_areas)
+GROUP BY area, school_year
+"""

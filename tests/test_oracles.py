@@ -52,6 +52,10 @@ CASES = [
     ("address_dimension", q.ADDRESS_DIMENSION_SQL),
     ("ingest_boundaries", q.INGEST_BOUNDARIES_SQL),
     ("municipality_of_point", q.MUNICIPALITY_OF_POINT_SQL),
+    ("reproject_neighborhoods", q.REPROJECT_NEIGHBORHOODS_SQL),
+    ("assign_area", q.ASSIGN_AREA_SQL),
+    ("encounter_areas", q.ENCOUNTER_AREAS_SQL),
+    ("encounters_by_area_year", q.ENCOUNTERS_BY_AREA_YEAR_SQL),
 ]
 
 COLUMNS = {"address_dimension": ["street", "city", "state", "postal"]}
