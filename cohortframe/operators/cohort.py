@@ -50,6 +50,13 @@ def mental_health_dx(code: Column, params: StudyParams) -> Column:
 
 
 def categories_lookup(dx_categories: DataFrame, params: StudyParams) -> DataFrame:
+    """Diagnosis code to category, marked for broadcast when its size is proven small.
+
+    Already-prepared lookups (with ``_cat_code``) pass through, so one size
+    check can serve both cohorts.
+    """
+    if "_cat_code" in dx_categories.columns:
+        return dx_categories
     cats = dx_categories.select(F.col("dx_code").alias("_cat_code"), "category")
     return lookup(cats, params.broadcast_rows)
 

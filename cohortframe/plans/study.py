@@ -44,16 +44,21 @@ class Study:
     def profile(self) -> DataFrame:
         return co.patient_profile(self.t.persons, self.t.demographics)
 
+    @cached_property
+    def categories(self) -> DataFrame:
+        """The category lookup, size-checked once for both cohorts."""
+        return co.categories_lookup(self.t.dx_categories, self.p)
+
     @cached_property
     def ed(self) -> DataFrame:
         t = self.t
-        return co.emergency_cohort(t.visits, t.persons, t.demographics, t.dx_categories, self.p, self.profile)
+        return co.emergency_cohort(t.visits, t.persons, t.demographics, self.categories, self.p, self.profile)
 
     @cached_property
     def inpatient(self) -> DataFrame:
         t = self.t
         return co.inpatient_cohort(
-            t.stays, t.persons, t.demographics, t.dx_categories, t.unit_rules, self.p, self.profile
+            t.stays, t.persons, t.demographics, self.categories, t.unit_rules, self.p, self.profile
         )
 
     @cached_property
