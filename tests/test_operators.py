@@ -234,3 +234,22 @@ def test_exclusions_can_ignore_case(spark):
     exact = [r.x for r in df.select(contains_any("site", ["URGENT"]).alias("x")).collect()]
     loose = [r.x for r in df.select(contains_any("site", ["URGENT"], case_sensitive=False).alias("x")).collect()]
     assert exact == [False, False, None] and loose == [True, False, None]
+
+
+def test_ingest_fails_when_a_building_repeats(spark):
+    from cohortframe.plans import study
+    from cohortframe.session import run_folder
+
+    folder = run_folder(spark, "test_dup_headcounts")
+    _headcount(spark, grade_k="10").unionByName(_headcount(spark, grade_k="12")).write.parquet(
+        f"{folder}/headcounts.parquet"
+    )
+    with pytest.raises(ValueError):
+        study.ingest_headcounts(spark, folder)
+
+
+def test_roster_fails_on_an_unusable_estimate(spark):
+    strata = pop.school_strata(_headcount(spark, male="< 10", female="40", black="5", latino="3"))
+    assert {r.students for r in strata.collect()} == {None}
+    with pytest.raises(Exception):
+        pop.student_slots(strata).collect()
