@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.config import DEFAULT, StudyParams
 from cohortframe.functions.text import contains_any, remove_first, starts_with_any
-from cohortframe.operators.relational import (
-    join_null_safe,
-    keep_group_max,
-    lookup,
-    number_within_groups,
-)
+from cohortframe.operators.relational import keep_group_max, lookup, number_within_groups
 
 ADDRESS = ["street", "city", "state", "postal"]
 ED_COLUMNS = [
@@ -258,5 +253,5 @@ def slot_overflow(numbered: DataFrame, sizes: DataFrame) -> DataFrame:
 __all__ = [
     "patient_profile", "emergency_cohort", "inpatient_cohort", "unit_rule_matches", "both_cohorts",
     "link_members", "unlinked", "recode_race", "merge_encounters", "assign_slots",
-    "population_frame", "slot_overflow", "enrolled_schools", "join_null_safe",
+    "population_frame", "slot_overflow", "enrolled_schools",
 ]

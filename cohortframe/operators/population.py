@@ -19,7 +19,6 @@ from cohortframe.sources.tables import COUNT_COLUMNS, GRADE_COLUMNS
 SUPPRESSED = "< 10"
 GRADE_LABELS = ["K"] + [str(g) for g in range(1, 13)]
 RACES = ("Black", "Other", "Hispanic")
-GENDERS = ("Male", "Female")
 
 
 def unsuppress_counts(
@@ -51,6 +50,7 @@ def short_school_name(school, params: StudyParams = DEFAULT):
 
 
 def canonicalize_school_names(headcounts: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Each building's official name with the short name the other sources use."""
     return headcounts.select(
         "building_irn", "school", short_school_name(F.col("school"), params).alias("short_name")
     )
