@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a parquet table; by default the path must not exist yet, so nothing is replaced."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -33,7 +33,7 @@ def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     out = df.orderBy(*order_by) if order_by else df
     (
         out.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", null_value)
         .csv(path)

@@ -74,8 +74,12 @@ def start_emergency_cohort(
 
 
 def _changelog_writer(sink_dir: str):
+    """Append a micro-batch's changed groups. A replayed batch appends the same
+    rows again; readers take the latest value per group (a maximum count, a
+    minimum first load time), so repeats change nothing and nothing is deleted."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_dir)
 
     return write
 
@@ -126,7 +130,8 @@ def start_monthly_counts(
 
     The stream's state holds one row per patient and month. Each micro-batch
     appends its changed (month, patient) counts to a changelog partitioned by
-    month and batch (rewritten whole if the batch is replayed); with
+    month (a replayed batch appends the same counts again, which the maximum
+    per patient and month absorbs); with
     ``table_dir``, the months the batch touched are then recounted from the
     changelog (partition-pruned to those months) and upserted into the month
     table, so a month already written is updated in place.
@@ -139,21 +144,24 @@ def start_monthly_counts(
     table = monthly_table(spark, table_dir) if table_dir else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
-            .parquet(sink_dir)
-        )
-        if table is None:
-            return
-        log = spark.read.schema(PATIENT_MONTHS).parquet(sink_dir)
-        months = [r[0] for r in log.where(F.col("batch_id") == batch_id).select("month").distinct().collect()]
-        if not months:
-            return
-        totals = _month_totals(log.where(F.col("month").isin(months)))
-        table.upsert(totals.withColumn("as_of_batch", F.lit(batch_id).cast("long")), f"{checkpoint_dir}#{batch_id}")
+        batch = batch.persist()
+        try:
+            (
+                batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("append")
+                .partitionBy("month")
+                .parquet(sink_dir)
+            )
+            if table is None:
+                return
+            months = [r[0] for r in batch.select("month").distinct().collect()]
+            if not months:
+                return
+            log = spark.read.schema(PATIENT_MONTHS).parquet(sink_dir)
+            totals = _month_totals(log.where(F.col("month").isin(months)))
+            table.upsert(totals.withColumn("as_of_batch", F.lit(batch_id).cast("long")), f"{checkpoint_dir}#{batch_id}")
+        finally:
+            batch.unpersist()
 
     w = per_patient.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(w, available_now, interval).start()

@@ -5,7 +5,9 @@ over a fixed number of buckets by a hash of the key. Merging a batch finds
 the buckets its keys fall in, reads only those buckets of the table, unions
 the batch, keeps per key the rows with the greatest load time (distinct
 ties all stay, exact repeats once) and writes the merged buckets to a new
-version folder ``v00000002/_bucket=k``; untouched buckets are not copied.
+folder ``v00000002-<attempt>/_bucket=k``; untouched buckets are not copied,
+and no folder is ever overwritten or deleted (an attempt that stops before
+its commit leaves an unreferenced folder behind).
 A commit marker in ``_commits`` then records, for every bucket, the version
 folder that holds it, and the batch id. A batch that is already committed is
 skipped, and the merge itself is idempotent, so re-running a batch after a
@@ -15,6 +17,7 @@ stop changes nothing. Readers only follow committed markers.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,17 +101,17 @@ class KeyedTable:
     def committed_batches(self) -> set[str]:
         return {c["batch"] for c in self._commits().values()}
 
-    def _manifest(self) -> dict[int, int]:
+    def _manifest(self) -> dict[int, str]:
         c = self._commits()
         return {int(k): v for k, v in c[max(c)]["buckets"].items()} if c else {}
 
-    def _paths(self, manifest: dict[int, int], buckets) -> list[str]:
-        return [f"{self.root}/v{manifest[b]:08d}/_bucket={b}" for b in sorted(buckets) if b in manifest]
+    def _paths(self, manifest: dict[int, str], buckets) -> list[str]:
+        return [f"{self.root}/{manifest[b]}/_bucket={b}" for b in sorted(buckets) if b in manifest]
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _read_buckets(self, manifest: dict[int, int], buckets) -> DataFrame:
+    def _read_buckets(self, manifest: dict[int, str], buckets) -> DataFrame:
         paths = self._paths(manifest, buckets)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -130,8 +133,9 @@ class KeyedTable:
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = self._read_buckets(manifest, touched).withColumn("_bucket", self._bucket())
         merged = merge_latest(current.unionByName(incoming), self.keys, self.order_col)
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v{v + 1:08d}")
-        manifest.update({b: v + 1 for b in touched})
+        folder = f"v{v + 1:08d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        manifest.update({b: folder for b in touched})
         marker = {"batch": batch_id, "buckets": {str(b): n for b, n in sorted(manifest.items())}}
         self._fs.write_text(f"{self.root}/_commits/{v + 1:08d}", json.dumps(marker))
         return True

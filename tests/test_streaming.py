@@ -108,6 +108,6 @@ def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
     assert table.upsert(one, "late")
     after = table._manifest()
     changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1 and after[changed[0]] == table.version()
+    assert len(changed) == 1 and after[changed[0]].startswith(f"v{table.version():08d}-")
     expected = merge_latest(visits.unionByName(one), ["encounter_id"], "loaded_at")
     assert _rows(table.read()) == _rows(expected)
