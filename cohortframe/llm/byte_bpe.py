@@ -203,3 +203,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Id, ``token_ids`` and ``n_tokens`` of each document; fails where the ids do not decode to its text."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = encode(docs, ranks)
+    return coded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))

@@ -1,7 +1,9 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph, given as links or as groups whose members may be linked."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +31,54 @@ def components(links: DataFrame) -> DataFrame:
         left = written(two.where("a <> b").distinct(), "links")
         if left.isEmpty():
             return roots
+
+
+def meetings(met: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose ``token`` has more than one."""
+    groups = met.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    return written(met.join(groups, "token").drop("members"), "meetings")
+
+
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after ``links`` (``a``, ``b``) between some of their nodes, or new ones, are added."""
+    new = links.select(F.explode(F.array("a", "b")).alias("node"))
+    nodes = written(roots.union(new.select("node", F.col("node").alias("root"))).groupBy("node").agg(F.min("root").alias("root")), "nodes")
+    between = links.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = components(between).toDF("root", "to")
+    return nodes.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+
+
+def connected(met: DataFrame, similar: Callable[[DataFrame], DataFrame], least_ratio: float) -> DataFrame:
+    """``node`` and ``root`` of the items that links between members of one group connect.
+
+    ``met`` lists the members of each group: ``token``, ``same`` (the item) and
+    ``n`` (its size). ``similar`` returns those of the pairs (``a``, ``b``) that
+    are linked. Linked items differ in size by ``least_ratio`` at most.
+
+    Members are compared with a hub of their group, not with each other. Those
+    that links connect, in whatever way, need no further comparison; while a
+    group still has unconnected members, other hubs follow, eight times as many
+    in each round. So no link is lost that would change the result.
+    """
+    spark = met.sparkSession
+    tested = spark.createDataFrame([], "a long, b long")
+    roots = spark.createDataFrame([], "node long, root long")
+    hubs = 1
+    while True:
+        labelled = met.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+        unsettled = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+        labelled = written(labelled.join(unsettled, "token"), "unsettled_meetings")
+        if labelled.isEmpty():
+            return roots
+        draw = F.pmod(F.xxhash64("same"), F.lit(hubs))
+        hub = written(labelled.groupBy("token", draw.alias("draw")).agg(F.min(F.struct("n", "same", "root")).alias("hub")).select("token", "hub"), "hubs")
+        near = (F.col("n") * least_ratio <= F.col("hub.n")) & (F.col("hub.n") * least_ratio <= F.col("n"))
+        pairs = labelled.join(hub, "token").where((F.col("root") != F.col("hub.root")) & near)
+        pairs = pairs.select(F.least("same", "hub.same").alias("a"), F.greatest("same", "hub.same").alias("b")).distinct()
+        pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = written(similar(pairs), "linked_pairs")
+        met = written(labelled.select("token", "same", "n").join(hub.select("token", F.col("hub.same").alias("same")), ["token", "same"], "left_anti"), "meetings")
+        tested = tested.union(pairs)
+        if not found.isEmpty():
+            roots = written(joined(roots, found), "roots")
+        hubs *= 8

@@ -26,7 +26,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortframe.llm.components import components
+from cohortframe.llm.components import connected, meetings
 from cohortframe.llm.inputs import read, written
 
 #: Words of a shingle. Sets are similar if 100 * intersection >= SIMILAR * union.
@@ -116,36 +116,14 @@ def similar_classes(met: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``met`` has ``token``, ``same`` and ``n``; ``texts`` has ``same`` and ``text``.
     """
-    spark = met.sparkSession
-    groups = met.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
-    met = written(met.join(groups, "token").drop("members"), "meetings")
+    met = meetings(met)
     whole = written(texts.join(met.select("same").distinct(), "same", "left_semi").mapInArrow(whole_sets, "same long, tokens binary"), "whole_sets")
-    links = spark.createDataFrame([], "a long, b long")
-    tested = links
-    roots = spark.createDataFrame([], "node long, root long")
-    hubs = 1
-    while True:
-        labelled = met.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
-        # Only tokens under which unconnected classes still meet go on.
-        open_tokens = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-        labelled = written(labelled.join(open_tokens, "token"), "open_meetings")
-        if labelled.isEmpty():
-            return roots
-        draw = F.pmod(F.xxhash64("same"), F.lit(hubs))
-        hub = labelled.groupBy("token", draw.alias("draw")).agg(F.min(F.struct("n", "same", "root")).alias("hub")).select("token", "hub")
-        hub = written(hub, "hubs")
-        near = (F.col("n") * SIMILAR <= 100 * F.col("hub.n")) & (F.col("hub.n") * SIMILAR <= 100 * F.col("n"))
-        pairs = labelled.join(hub, "token").where((F.col("root") != F.col("hub.root")) & near)
-        pairs = pairs.select(F.least("same", "hub.same").alias("a"), F.greatest("same", "hub.same").alias("b")).distinct()
-        pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        left, right = whole.toDF("a", "left"), whole.toDF("b", "right")
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
-        links = written(links.union(found), "similar_pairs")
-        tested = written(tested.union(pairs), "tested_pairs")
-        # A hub has met all others under its token and leaves the group.
-        met = written(labelled.select("token", "same", "n").join(hub.select("token", F.col("hub.same").alias("same")), ["token", "same"], "left_anti"), "meetings")
-        roots = components(links)
-        hubs *= 4
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
+        return both.select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
+
+    return connected(met, similar, SIMILAR / 100)
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
