@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def zoneless(moment: dt.datetime) -> Column:
+    """A literal timestamp without time zone, so that a comparison does not depend on the session's zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def school_year(
     contact_date: Column, lo: int = 2018, hi: int = 2023, start: tuple[int, int] = (9, 1)
 ) -> Column:

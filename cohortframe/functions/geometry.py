@@ -65,11 +65,6 @@ def part_contains(part: Column, px: Column, py: Column) -> Column:
     return on_boundary | (in_shell & ~in_hole)
 
 
-def polygon_contains(parts: Column, px: Column, py: Column) -> Column:
-    """The point is in at least one part of the (multi)polygon."""
-    return F.exists(parts, lambda p: part_contains(p, px, py))
-
-
 def part_bbox(part: Column) -> Column:
     """Bounding box of a part's shell as struct(min_lon, max_lon, min_lat, max_lat)."""
     shell = F.get(part, 0)

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# "$" would also match before a line break at the end.
+DIGITS = r"^[0-9]+\z"
+DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.config import DEFAULT, StudyParams
+from cohortframe.functions.dates import zoneless
 from cohortframe.functions.text import contains_any, remove_first, starts_with_any
-from cohortframe.operators.relational import keep_group_max, lookup, number_within_groups
+from cohortframe.operators.relational import keep_group_max, number_within_groups
 
 ADDRESS = ["street", "city", "state", "postal"]
 ED_COLUMNS = [
@@ -53,7 +54,7 @@ def categories_lookup(dx_categories: DataFrame, params: StudyParams) -> DataFram
     if "_cat_code" in dx_categories.columns:
         return dx_categories
     cats = dx_categories.select(F.col("dx_code").alias("_cat_code"), "category")
-    return lookup(cats, params.broadcast_rows)
+    return cats
 
 
 def emergency_cohort(
@@ -72,7 +73,7 @@ def emergency_cohort(
     from the whole diagnosis text, so a list of codes gets none.
     """
     v = visits.where(
-        (F.col("arrived_at") >= F.lit(params.since))
+        (F.col("arrived_at") >= zoneless(params.since))
         & ~contains_any("disposition", params.ed_disposition_contains, params.ed_match_case)
         & ~F.col("disposition").isin(*params.ed_disposition_equals)
         & ~contains_any("site", params.ed_site_contains, params.ed_match_case)
@@ -106,7 +107,6 @@ def unit_rule_matches(stays: DataFrame, unit_rules: DataFrame, params: StudyPara
     r = unit_rules.select(
         F.col("unit").alias("_rule_unit"), "from_ts", "to_ts", "from_inclusive", "to_inclusive"
     )
-    r = lookup(r, params.broadcast_rows)
     t = stays["admitted_at"]
     from_ok = r["from_ts"].isNull() | F.when(r["from_inclusive"], t >= r["from_ts"]).otherwise(t > r["from_ts"])
     to_ok = r["to_ts"].isNull() | F.when(r["to_inclusive"], t <= r["to_ts"]).otherwise(t < r["to_ts"])
@@ -131,7 +131,7 @@ def inpatient_cohort(
     not. The stay side is deduplicated before the joins to shrink the shuffle,
     and once more at the end for repeated race/ethnicity rows.
     """
-    s = stays.where(F.col("admitted_at") >= F.lit(params.since))
+    s = stays.where(F.col("admitted_at") >= zoneless(params.since))
     s = unit_rule_matches(s, unit_rules, params)
     s = s.where(mental_health_dx(F.col("dx_code"), params) | F.col("_rule_unit").isNotNull())
     s = s.select(
@@ -198,7 +198,7 @@ def merge_encounters(linked: DataFrame, keep: list[str] | None = None) -> DataFr
 def assign_slots(merged: DataFrame, partitions: int, params: StudyParams = DEFAULT) -> DataFrame:
     """Number distinct patients 1..k within (school, race, gender) by ascending person_id."""
     patients = merged.select("person_id", *STRATUM).distinct()
-    return number_within_groups(patients, STRATUM, "person_id", "slot_no", partitions, params.broadcast_rows)
+    return number_within_groups(patients, STRATUM, "person_id", "slot_no", partitions)
 
 
 def population_frame(
@@ -227,7 +227,7 @@ def population_frame(
         F.col("gender"), F.lit("|"), F.col("student_id").cast("string"),
     )
     frame = frame.withColumn("personal_id", F.coalesce(F.col("person_id"), synthetic))
-    types = lookup(school_types.select("school", "school_type").distinct(), params.broadcast_rows)
+    types = school_types.select("school", "school_type").distinct()
     frame = frame.join(types, "school", "inner")
     label = F.col("school")
     for token in params.report_label_removals:

@@ -88,28 +88,21 @@ def school_strata(headcounts: DataFrame, params: StudyParams = DEFAULT) -> DataF
     return allocate_strata(counts, ["school"])
 
 
-def student_slots(strata: DataFrame, params: StudyParams = DEFAULT, partitions: int | None = None) -> DataFrame:
-    """One row per student slot, numbered 1..n within (school, race, gender).
+def stratum_sizes(strata: DataFrame) -> DataFrame:
+    """Slots per (school, race, gender), without expanding them.
 
     Buildings that share a short name add up. A null or negative estimate
     fails the job rather than silently dropping students.
     """
     n = F.col("students")
-    checked = strata.withColumn(
-        "students",
-        F.when(
-            n.isNull() | (n < 0),
-            F.raise_error(F.concat(F.lit("stratum without a usable student estimate: "),
-                                   F.concat_ws("|", "school", "race", "gender"))),
-        ).otherwise(n),
-    )
-    totals = checked.groupBy("school", "race", "gender").agg(F.sum("students").alias("students"))
-    return expand_counts(totals, "students", "student_id", params.roster_chunk, partitions)
+    unusable = F.concat(F.lit("stratum without a usable student estimate: "), F.concat_ws("|", "school", "race", "gender"))
+    checked = strata.withColumn("students", F.when(n.isNull() | (n < 0), F.raise_error(unusable)).otherwise(n))
+    return checked.groupBy("school", "race", "gender").agg(F.sum("students").alias("slots"))
 
 
-def stratum_sizes(strata: DataFrame) -> DataFrame:
-    """Slots per (school, race, gender), without expanding them."""
-    return strata.groupBy("school", "race", "gender").agg(F.sum("students").alias("slots"))
+def student_slots(strata: DataFrame, params: StudyParams = DEFAULT, partitions: int | None = None) -> DataFrame:
+    """One row per student slot, numbered 1..n within (school, race, gender)."""
+    return expand_counts(stratum_sizes(strata), "slots", "student_id", params.roster_chunk, partitions)
 
 
 def grade_cells(headcounts: DataFrame) -> DataFrame:

@@ -11,19 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on every key, where null matches null (still an equi-join)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -52,16 +43,6 @@ def join_null_safe(
     return joined.select(*key_cols, *rest_l, *rest_r)
 
 
-def lookup(table: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a lookup table for broadcast when it is proven to be small.
-
-    The check reads at most ``max_rows + 1`` rows. A lookup over the bound is
-    returned unmarked, so the join falls back to a shuffle join.
-    """
-    n = table.limit(max_rows + 1).count()
-    return F.broadcast(table) if n <= max_rows else table
-
-
 def keep_group_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -96,7 +77,6 @@ def number_within_groups(
     order_col: str,
     out_col: str,
     partitions: int,
-    max_broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """1..k within each group in ascending ``order_col`` (a distributed row number).
 
@@ -134,7 +114,6 @@ def number_within_groups(
             F.lit(0),
         ),
     ).drop("_n")
-    offsets = lookup(offsets, max_broadcast_rows)
     out = join_null_safe(positioned, offsets, ["_part", *groups], "inner")
     number = F.col("_pos") - F.col("_first") + F.col("_offset") + 1
     return out.withColumn(out_col, number.cast("bigint")).drop("_part", "_pos", "_first", "_offset")

@@ -22,7 +22,6 @@ from cohortframe.functions.geometry import (
     polygon_is_valid,
 )
 from cohortframe.functions.text import apply_edits, exact_map, title_case
-from cohortframe.operators.relational import lookup
 
 
 def cell_of(value, cell: float):
@@ -50,7 +49,6 @@ def points_in_polygons(
     cell: float,
     lon: str = "lon",
     lat: str = "lat",
-    max_broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Inner spatial join: each point with every label whose polygon contains it.
 
@@ -58,7 +56,6 @@ def points_in_polygons(
     A label appears once per point even when several of its parts contain it.
     """
     cells = polygon_cells(polygons, label, cell)
-    cells = lookup(cells, max_broadcast_rows)
     pts = points.withColumn("_cx", cell_of(F.col(lon), cell)).withColumn("_cy", cell_of(F.col(lat), cell))
     pairs = pts.join(cells, ["_cx", "_cy"], "inner")
     hits = pairs.where(part_contains(F.col("part"), F.col(lon), F.col(lat)))
@@ -116,7 +113,7 @@ def municipality_of_point(
     """Each located point with the municipality containing it (points in none are absent)."""
     munis = select_boundaries(municipalities, params).select("municipality", "parts")
     pts = points.select(*keys, "lon", "lat")
-    hits = points_in_polygons(pts, munis, "municipality", params.grid_cell, max_broadcast_rows=params.broadcast_rows)
+    hits = points_in_polygons(pts, munis, "municipality", params.grid_cell)
     return hits.select(*keys, "municipality")
 
 
@@ -150,7 +147,6 @@ def area_of_keys(
     keys = list(keys)
     cell = params.grid_cell
     cells = area_cells(municipalities, neighborhoods, params).withColumnsRenamed({"_cx": "_ccx", "_cy": "_ccy"})
-    cells = lookup(cells, params.broadcast_rows)
     pts = located.withColumn("_cx", cell_of(F.col("lon"), cell)).withColumn("_cy", cell_of(F.col("lat"), cell))
     cond = (
         (pts["_cx"] == cells["_ccx"])

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.config import DEFAULT, StudyParams
-from cohortframe.functions.dates import grade_number
+from cohortframe.functions.dates import grade_number, zoneless
 from cohortframe.operators import address as addr
 from cohortframe.operators import cohort as co
 from cohortframe.operators import population as pop
 from cohortframe.operators import reports as rep
 from cohortframe.operators import spatial as sp
-from cohortframe.operators.relational import lookup
 from cohortframe.session import checkpointed, run_folder
 from cohortframe.sources.sinks import read_report_csv, write_report_csv, write_table, write_table_and_read
 from cohortframe.sources.tables import Tables
@@ -46,7 +45,7 @@ class Study:
 
     @cached_property
     def categories(self) -> DataFrame:
-        """The category lookup, size-checked once for both cohorts."""
+        """The category lookup of both cohorts."""
         return co.categories_lookup(self.t.dx_categories, self.p)
 
     @cached_property
@@ -195,7 +194,7 @@ def unit_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit rule: cohort encounters that qualify only through that rule."""
     s = Study(spark, data_dir)
     p = s.p
-    stays = s.t.stays.where(F.col("admitted_at") >= F.lit(p.since))
+    stays = s.t.stays.where(F.col("admitted_at") >= zoneless(p.since))
     matched = co.unit_rule_matches(stays, s.t.unit_rules, p).where(
         F.col("_rule_unit").isNotNull() & ~F.coalesce(co.mental_health_dx(F.col("dx_code"), p), F.lit(False))
     )
@@ -303,7 +302,7 @@ def grade_report_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("district", F.col("short_name").alias("school"))
         .distinct()
     )
-    enc = s.merged.join(lookup(schools, s.p.broadcast_rows), "school", "inner")
+    enc = s.merged.join(schools, "school", "inner")
     enrollment = pop.grade_enrollment(s.t.headcounts, by_district=True)
     return rep.grade_report(enc, enrollment, s.p, keys=["district"])
 

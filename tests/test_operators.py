@@ -253,3 +253,32 @@ def test_roster_fails_on_an_unusable_estimate(spark):
     assert {r.students for r in strata.collect()} == {None}
     with pytest.raises(Exception):
         pop.student_slots(strata).collect()
+
+
+def test_cohorts_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from cohortframe.plans import study
+
+    counts = set()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            counts.add((study.emergency_cohort(spark, sf001).count(), study.inpatient_cohort(spark, sf001).count()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(counts) == 1
+
+
+def test_negative_stratum_fails_sizes_too(spark):
+    from cohortframe.operators.population import stratum_sizes
+
+    strata = spark.createDataFrame([("A", "Black", "Female", -1)], "school string, race string, gender string, students long")
+    with pytest.raises(Exception, match="without a usable student estimate"):
+        stratum_sizes(strata).collect()
+
+
+def test_digits_before_a_line_break_are_no_count(spark):
+    from cohortframe.functions.text import parse_count
+
+    cells = spark.createDataFrame([("12",), ("12\n",)], "cell string")
+    assert [r[0] for r in cells.select(parse_count("cell")).collect()] == [12, None]
