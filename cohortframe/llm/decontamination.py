@@ -66,7 +66,7 @@ def occurrences(postings: DataFrame, windows: DataFrame) -> DataFrame:
     places = written(met.where(F.col("bits") == F.expr(f"shiftleft(1, least(length, {RAREST})) - 1")).drop("bits"), "window_places")
     # All terms of a window must stand in their places, not only the rarest.
     due = places.join(terms.select("window", "offset", "term"), "window").withColumn("pos", F.col("start") + F.col("offset"))
-    there = postings.join(places.select("doc").distinct(), "doc", "left_semi").distinct()
+    there = postings.join(written(places.select("doc").distinct(), "documents_with_places"), "doc", "left_semi").distinct()
     whole = due.join(there, ["doc", "pos", "term"]).groupBy("doc", "start", "window", "length").agg(F.count("*").alias("n"))
     return whole.where(F.col("n") == F.col("length")).drop("n")
 
