@@ -206,7 +206,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Id, ``token_ids`` and ``n_tokens`` of each document; fails where the ids do not decode to its text."""
+    """Id, ``token_ids`` and ``n_tokens`` of each document."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     coded = encode(docs, ranks)
     return coded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
