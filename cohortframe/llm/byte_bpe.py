@@ -19,6 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from cohortframe.llm.inputs import keyed_text, read, tokenizer_file
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered words and token pairs of a Python worker; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+#: Remembered words, pieces and token pairs of a Python worker, each; beyond it that memory starts anew.
+REMEMBERED = 500_000
 SPACE_AFTER_SPACE, SPACE_AFTER_WORD = re.compile(r"\s "), re.compile(r"(?<!\s) ")
 
 
@@ -54,13 +55,20 @@ class BytePairCodec:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         by_bytes = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines()) if t}
         self.tokens = {r: t for t, r in by_bytes.items()}
+        self.vocabulary = pa.array([self.tokens.get(r) for r in range(max(self.tokens) + 1)], pa.large_binary())
         self.ranks = {t.decode("latin-1"): r for t, r in by_bytes.items()}
         self.longest = max(map(len, self.ranks))
         self.pieces = regex.compile(pattern)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, rank)
-        self.shorter = {t: self.longest_token(t[:-1]) for t in self.ranks}
+        self.starts = {"": ""}  # for all that a token can begin with, the longest token in it
+        for token in self.ranks:
+            for end in range(1, len(token) + 1):
+                start = token[:end]
+                self.starts[start] = start if start in self.ranks else self.starts[start[:-1]]
+        self.shorter = {t: self.starts[t[:-1]] for t in self.ranks}
+        self.known: dict[str, bytes] = {}
         self.words = Remembered(self.encode_word)
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -83,10 +91,7 @@ class BytePairCodec:
 
     def longest_token(self, text: str) -> str:
         """The longest token that ``text`` begins with; empty if there is none."""
-        length = self.automaton.longest_prefix(text)
-        while length and text[:length] not in self.ranks:
-            length -= 1
-        return text[:length]
+        return self.starts[text[: self.automaton.longest_prefix(text)]]
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, given as Latin-1 characters that stand for its bytes."""
@@ -114,19 +119,34 @@ class BytePairCodec:
         return [self.ranks[t] for t in found]
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of a part of a text as packed 32-bit integers."""
-        ids = array("i")
+        """Ids of a part of a text as packed 32-bit integers. Its pieces recur in other words."""
+        packed = []
         for piece in self.pieces.findall(word):
-            ids.extend(self.encode_piece(piece.encode().decode("latin-1")))
-        return ids.tobytes()
+            ids = self.known.get(piece)
+            if ids is None:
+                ids = array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes()
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                if len(piece) < 100:
+                    self.known[piece] = ids
+            packed.append(ids)
+        return b"".join(packed)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text. No piece goes on over a space after a word, so it is cut there."""
         first, *words = cut_at_spaces(text)
         return self.encode_word(first) + b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.LargeBinaryArray:
+        """The bytes of each list of ids; none for a null."""
+        flat = ids.flatten()
+        tokens = self.vocabulary.take(flat)
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        starts = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int64)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = starts[np.concatenate([[0], np.cumsum(lengths)])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), tokens.buffers()[2]])
 
 
 def cut_at_spaces(text: str) -> list[str]:
@@ -185,7 +205,7 @@ def decode(encoded: DataFrame, rank_file: bytes, id_column: str = "doc_id", ids_
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
-        texts = pa.array([own.decode(ids) if ids else b"" for ids in batch.column(1).to_pylist()], pa.binary())
+        texts = own.decode(batch.column(1)).cast(pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["id", "token_ids", "decoded"])
 
     rows = encoded.select(F.col(id_column).cast("long").alias("id"), F.col(ids_column).cast("array<int>").alias("token_ids"))
