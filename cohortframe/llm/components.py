@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm.inputs import written
 
+#: Members of a group that are all compared with each other.
+ALL_PAIRS = 8
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node it is connected to) for every node of ``links`` (``a``, ``b``).
@@ -48,37 +51,43 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
 
 
-def connected(met: DataFrame, similar: Callable[[DataFrame], DataFrame], least_ratio: float) -> DataFrame:
+def connected(met: DataFrame, similar: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column]) -> DataFrame:
     """``node`` and ``root`` of the items that links between members of one group connect.
 
     ``met`` lists the members of each group: ``token``, ``same`` (the item) and
-    ``n`` (its size). ``similar`` returns those of the pairs (``a``, ``b``) that
-    are linked. Linked items differ in size by ``least_ratio`` at most.
+    what ``near`` needs to know of it. ``near`` takes two such items and tells
+    whether they may be linked; ``similar`` returns those of the remaining pairs
+    (``a``, ``b``) that are.
 
-    Members are compared with a hub of their group, not with each other. Those
-    that links connect, in whatever way, need no further comparison; while a
-    group still has unconnected members, other hubs follow, eight times as many
-    in each round. So no link is lost that would change the result.
+    In groups of up to ALL_PAIRS members each is compared with each. Members of
+    a larger group are compared with a hub. Those that links connect, in whatever
+    way, need no further comparison; while a group still has unconnected
+    members, other hubs follow, 32 times as many in each round. So no link is
+    lost that would change the result.
     """
     spark = met.sparkSession
+    item = F.struct(*[c for c in met.columns if c != "token"])
+    met = met.select("token", item.alias("item"))
     tested = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
     hubs = 1
     while True:
-        labelled = met.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
-        unsettled = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+        labelled = met.join(roots, F.col("item.same") == F.col("node"), "left").select("token", "item", F.coalesce("root", "item.same").alias("root"))
+        groups = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
+        unsettled = groups.where("low < high").select("token", (F.col("members") <= ALL_PAIRS).alias("small"))
         labelled = written(labelled.join(unsettled, "token"), "unsettled_meetings")
         if labelled.isEmpty():
             return roots
-        draw = F.pmod(F.xxhash64("same"), F.lit(hubs))
-        hub = written(labelled.groupBy("token", draw.alias("draw")).agg(F.min(F.struct("n", "same", "root")).alias("hub")).select("token", "hub"), "hubs")
-        near = (F.col("n") * least_ratio <= F.col("hub.n")) & (F.col("hub.n") * least_ratio <= F.col("n"))
-        pairs = labelled.join(hub, "token").where((F.col("root") != F.col("hub.root")) & near)
-        pairs = pairs.select(F.least("same", "hub.same").alias("a"), F.greatest("same", "hub.same").alias("b")).distinct()
+        draw = F.when(F.col("small"), F.col("item.same")).otherwise(F.pmod(F.xxhash64("item.same"), F.lit(hubs)))
+        hub = labelled.groupBy("token", draw.alias("draw")).agg(F.min(F.struct("item", "root")).alias("hub")).select("token", "hub")
+        hub = written(hub, "hubs")
+        pairs = labelled.join(hub, "token").where((F.col("root") != F.col("hub.root")) & near(F.col("item"), F.col("hub.item")))
+        pairs = pairs.select(F.least("item.same", "hub.item.same").alias("a"), F.greatest("item.same", "hub.item.same").alias("b")).distinct()
         pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = written(similar(pairs), "linked_pairs")
-        met = written(labelled.select("token", "same", "n").join(hub.select("token", F.col("hub.same").alias("same")), ["token", "same"], "left_anti"), "meetings")
+        met = labelled.where("not small").select("token", "item").join(hub.select("token", "hub.item"), ["token", "item"], "left_anti")
+        met = written(met, "meetings")
         tested = tested.union(pairs)
         if not found.isEmpty():
             roots = written(joined(roots, found), "roots")
-        hubs *= 8
+        hubs *= 32

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.llm.components import connected, meetings
@@ -123,7 +123,10 @@ def similar_classes(met: DataFrame, texts: DataFrame) -> DataFrame:
         both = pairs.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
         return both.select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
 
-    return connected(met, similar, SIMILAR / 100)
+    def near(one: Column, other: Column) -> Column:
+        return (one["n"] * SIMILAR <= other["n"] * 100) & (other["n"] * SIMILAR <= one["n"] * 100)
+
+    return connected(met.select("token", "same", "n"), similar, near)
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
