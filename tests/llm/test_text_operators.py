@@ -172,6 +172,33 @@ def test_repeated_lines(spark, empty):
     assert without_repeated_lines(empty).collect() == []
 
 
+def test_every_similar_line_is_found(spark):
+    """Against edit distances of all pairs, on short and long lines made up for the test."""
+    from pyspark.sql import functions as F
+
+    from cohortframe.llm.line_dedup import repeated_lines
+
+    draw, lines = random.Random(11), []
+    for length in [*range(8, 60), *range(60, 700, 16)]:
+        line = "".join(draw.choice("abcdefghijklmnopqrstuvwxyzéß中") for _ in range(length))
+        lines.append(line)
+        for edits in {length // 10, length // 10 + 1, 1}:
+            near = list(line)
+            for k in range(edits):  # evenly spread, so that hardly any piece stays whole
+                at = min(k * length // edits + draw.randrange(3), len(near) - 1)
+                near[at : at + draw.choice((0, 1, 1))] = draw.choice(("", "x", "y"))
+            lines.append("".join(near))
+    pairs = spark.createDataFrame([*enumerate(lines)], "i int, line string")
+    both = pairs.alias("a").join(pairs.alias("b"), F.col("a.i") < F.col("b.i"))
+    close = both.where("levenshtein(a.line, b.line) <= floor(greatest(length(a.line), length(b.line)) / 10)").selectExpr("a.i", "b.i").collect()
+    root = [*range(len(lines))]
+    for _ in range(4):  # the longest chain has four lines
+        for a, b in close:
+            root[a] = root[b] = min(root[a], root[b])
+    found = repeated_lines(spark.createDataFrame([(i, line, "x", 1) for i, line in enumerate(lines)], DOCS)).collect()
+    assert {r.doc for r in found} == {i for i, r in enumerate(root) if i != r} and len(close) > 150
+
+
 def test_shingles_ignore_case_and_kind_of_white_space():
     from cohortframe.llm.ngram_join import shingles
 
