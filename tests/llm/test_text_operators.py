@@ -114,6 +114,26 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert balanced_shards(nodes.limit(0), 7).collect() == []
 
 
+def shards_of_groups(spark, groups, shards):
+    """In how many shards each of ``groups`` (sizes; 1 is an unlinked row) ends up; all shards must be even."""
+    from cohortframe.llm.sharding import balanced_shards
+
+    links = [None if n == 1 else g for g, n in enumerate(groups) for _ in range(n)]
+    rows = balanced_shards(spark.createDataFrame([*enumerate(links)], "id long, link long"), shards).collect()
+    slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(shards)}
+    assert sorted(r.id for r in rows) == [*range(len(links))] and all(own == [*range(len(own))] for own in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    return [len({r.shard for r in rows if r.link == g}) for g, n in enumerate(groups) if n > 1]
+
+
+def test_only_groups_larger_than_a_shard_are_divided(spark):
+    assert shards_of_groups(spark, [50, 30, 340] + [1] * 580, 10) == [1, 1, 4]
+
+
+def test_groups_stay_whole_when_nearly_all_rows_are_linked(spark):
+    assert set(shards_of_groups(spark, [2, 3, 4] * 640 + [1] * 240, 6)) == {1}
+
+
 def test_top_inner_products(spark):
     import numpy as np
     from pyspark.sql import functions as F
