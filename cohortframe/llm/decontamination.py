@@ -7,6 +7,10 @@ its offset, are the places where the window could begin. The lists of its next
 rarest terms, moved back likewise, narrow these places down, and the windows
 left over are compared word for word.
 
+Passages in which a few words were inserted, dropped or changed are found by
+proximity: some of a window's rarest terms still stand about as far apart as in
+the window, and the words around them are compared by their edit distance.
+
 Only DataFrame functions are used.
 """
 
@@ -71,6 +75,48 @@ def occurrences(postings: DataFrame, windows: DataFrame) -> DataFrame:
     return whole.where(F.col("n") == F.col("length")).drop("n")
 
 
+def near_occurrences(postings: DataFrame, windows: DataFrame, edits: int = 1) -> DataFrame:
+    """``doc``, ``start``, ``window``, ``length`` and ``edits`` of every place where a window stands with at most ``edits`` words inserted, dropped or changed.
+
+    ``postings`` and ``windows`` are those of ``occurrences``. ``length`` is that
+    of the passage in the document, the one of fewest edits from this start, the
+    shortest of equal ones. An exact passage is also near from the starts next to
+    it. Windows of up to ``edits`` + 1 words must stand there unchanged.
+    """
+    rarity = postings.groupBy("term").agg(F.count("*").alias("n"))
+    terms = windows.select("window", F.posexplode("words").alias("offset", "term")).join(rarity, "term", "left")
+    ranked = terms.groupBy("window").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))).alias("all"))
+    # Of two terms more than there may be edits, two at least are left, moved by no more words than there are edits.
+    allowed = F.when(F.size("all") > edits + 1, edits).otherwise(0)
+    rarest = ranked.select("window", allowed.alias("most"), F.size("all").alias("size"), F.posexplode(F.slice("all", 1, edits + 2)).alias("rank", "one"))
+    rarest = written(rarest.select("window", "most", "size", "rank", "one.offset", "one.term"), "rarest_terms")
+    begins = postings.join(rarest, "term").withColumn("start", F.explode(F.expr("sequence(pos - offset - most, pos - offset + most)")))
+    met = begins.where("start >= 0").groupBy("doc", "start", "window", "most", "size").agg(F.count_distinct("rank").alias("ranks"))
+    places = written(met.where("ranks >= least(size, 2)").drop("ranks").join(windows.select("window", "words"), "window"), "near_places")
+    # Each word becomes one character, the same for equal words of the window and another one for all words that it lacks.
+    sign = "decode(unhex(hex(19968 + {0})), 'UTF-16BE')"
+    around = places.withColumn("pos", F.explode(F.expr("sequence(start, start + size + most - 1)")))
+    there = around.join(postings.distinct(), ["doc", "pos"], "left")
+    spelled = there.withColumn("sign", F.expr(sign.format("coalesce(array_position(words, term), 0)")))
+    spelled = spelled.groupBy("doc", "start", "window", "most", "size", "words").agg(F.sort_array(F.collect_list(F.struct("pos", "sign"))).alias("signs"))
+    spelled = spelled.withColumn("text", F.array_join("signs.sign", ""))
+    spelled = spelled.withColumn("phrase", F.expr(f"array_join(transform(words, w -> {sign.format('array_position(words, w)')}), '')"))
+    tries = "transform(sequence(size - most, size + most), n -> struct(levenshtein(phrase, left(text, n)) AS edits, n AS length))"
+    best = spelled.withColumn("best", F.array_min(F.expr(tries))).where("best.edits <= most")
+    return best.select("doc", "start", "window", "best.length", "best.edits")
+
+
+def near_passages(
+    docs: DataFrame, items: DataFrame, length: int = WINDOW, edits: int = 1, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id"
+) -> DataFrame:
+    """Document id, ``item``, ``start``, ``length`` and ``edits`` of passages that differ from a benchmark window by at most ``edits`` words."""
+    windows = written(item_windows(items, item_column, "text", length).withColumn("window", F.xxhash64("words")), "windows")
+    phrases = windows.select("window", "words").distinct()
+    vocabulary = written(phrases.select(F.explode("words").alias("term")).distinct(), "benchmark_terms")
+    found = near_occurrences(posting_lists(docs, vocabulary, id_column, text_column), phrases, edits)
+    return found.join(windows.select("window", "item"), "window").select(F.col("doc").alias(id_column), "item", "start", "length", "edits").distinct()
+
+
 def contamination(
     docs: DataFrame, items: DataFrame, length: int = WINDOW, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id"
 ) -> DataFrame:

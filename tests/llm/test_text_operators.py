@@ -78,6 +78,17 @@ def test_benchmark_windows(spark, docs, empty):
     assert len(found) == docs.count() and contamination(empty, items).collect() == []
 
 
+def test_benchmark_passages_with_a_changed_word(spark):
+    from cohortframe.llm.decontamination import near_passages
+
+    item = [f"b{k}" for k in range(13)]  # made up, like the passages below
+    passages = {1: item, 2: item[:6] + ["new"] + item[6:], 3: item[:6] + item[7:], 4: item[:6] + ["new"] + item[7:], 5: item[:4] + ["new", "new"] + item[6:], 6: item[::-1]}
+    docs = spark.createDataFrame([(i, " ".join(["x", "y", *words, "z"]), "x", 1) for i, words in passages.items()], DOCS)
+    found = near_passages(docs, spark.createDataFrame([(1, " ".join(item)), (2, "b3 b1")], "item_id long, text string")).collect()
+    best = {i: min((r.edits, r.start, r.length) for r in found if r.doc_id == i) for i in {r.doc_id for r in found}}
+    assert best == {1: (0, 2, 13), 2: (1, 2, 14), 3: (1, 2, 12), 4: (1, 2, 13)} and {r.item for r in found} == {"1"}
+
+
 def test_byte_pair_round_trip_and_token_files(spark, docs, empty):
     import tiktoken
 
