@@ -179,18 +179,25 @@ def per_row(work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Calla
     return run
 
 
-def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text", verified: bool = False) -> DataFrame:
     """One row per row of ``docs``: its id and ``token_ids`` (array of int).
 
     A null or empty text has no tokens; every other text is encoded whole,
     without special tokens. Repeated rows are encoded again; other columns are
-    ignored.
+    ignored. If ``verified``, the ids are decoded, and the job fails where they
+    do not give the text.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
         rows = [own.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), packed_lists(rows)], ["id", "token_ids"])
+        ids = packed_lists(rows)
+        if verified:
+            decoded = own.decode(ids).cast(pa.binary()).to_pylist()
+            for doc, text, back in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), decoded):
+                if (text or "").encode() != (back or b""):
+                    raise ValueError(f"token ids of document {doc} do not decode to its text")
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "token_ids"])
 
     found = keyed_text(docs, id_column, text_column).mapInArrow(per_row(work), "id long, token_ids array<int>")
     return found.withColumnRenamed("id", id_column)
@@ -226,7 +233,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Id, ``token_ids`` and ``n_tokens`` of each document."""
+    """Id, ``token_ids`` and ``n_tokens`` of each document. Fails where ids do not decode to the text."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = encode(docs, ranks)
+    coded = encode(docs, ranks, verified=True)
     return coded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))

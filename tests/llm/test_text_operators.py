@@ -125,6 +125,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert balanced_shards(nodes.limit(0), 7).collect() == []
 
 
+def test_tokens_that_do_not_give_the_text_fail(spark, tmp_path, monkeypatch):
+    """With a vocabulary damaged for the test: "a" and "b" share an id."""
+    import base64
+
+    from cohortframe.llm.byte_bpe import tokenized
+
+    lines = [b"%s %d" % (base64.b64encode(bytes([b])), 97 if b == 98 else b) for b in range(256)]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_bytes(b"\n".join(lines))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(1, "c é", "x", 1), (2, None, "x", 1), (3, "", "x", 1)]
+    assert [r.n_tokens for r in tokenized(spark, spark.createDataFrame(rows, DOCS), "").orderBy("doc_id").collect()] == [4, 0, 0]
+    with pytest.raises(Exception, match="do not decode"):
+        tokenized(spark, spark.createDataFrame([(1, "a", "x", 1)], DOCS), "").collect()
+
+
 def shards_of_groups(spark, groups, shards):
     """In how many shards each of ``groups`` (sizes; 1 is an unlinked row) ends up; all shards must be even."""
     from cohortframe.llm.sharding import balanced_shards
