@@ -55,8 +55,8 @@ class StudyParams:
     ed_site_contains: tuple[str, ...] = ("URGENT",)
     # Emergency visits: room substrings that drop a visit.
     ed_room_contains: tuple[str, ...] = ("URG", "MAS", "UC", "AND", "GRN")
-    # Substring exclusions compare text exactly unless this is False.
-    ed_match_case: bool = True
+    # Whether the cohorts' conditions on text tell A-Z from a-z.
+    match_case: bool = True
     # Raw street prefix of the shared shelter address, left out of geocoding.
     shelter_prefix: str = "222 "
     # School year starts on this month and day; years are clamped to [lo, hi].

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,24 +101,28 @@ def parse_decimal(c: Column | str, token: str = "< 10") -> Column:
     return F.when((c != F.lit(token)) & c.rlike(DECIMAL), c.try_cast("double"))
 
 
+def folded(c: Column | str, case_sensitive: bool = False) -> Column:
+    """The text with A-Z as a-z, other characters as they are; unchanged if ``case_sensitive``."""
+    return _col(c) if case_sensitive else F.translate(_col(c), ascii_uppercase, ascii_lowercase)
+
+
+def _any_of(tests: list[Column]) -> Column:
+    return reduce(or_, tests) if tests else F.lit(False)
+
+
 def contains_any(c: Column | str, needles: Iterable[str], case_sensitive: bool = True) -> Column:
     """OR of substring tests (case-sensitive unless asked otherwise); null text gives null."""
-    c = _col(c) if case_sensitive else F.lower(_col(c))
-    out = None
-    for n in needles:
-        t = c.contains(n if case_sensitive else n.lower())
-        out = t if out is None else (out | t)
-    return out if out is not None else F.lit(False)
+    return _any_of([folded(c, case_sensitive).contains(folded(F.lit(n), case_sensitive)) for n in needles])
 
 
-def starts_with_any(c: Column | str, prefixes: Iterable[str]) -> Column:
-    """OR of case-sensitive prefix tests; null text gives null."""
-    c = _col(c)
-    out = None
-    for p in prefixes:
-        t = c.startswith(p)
-        out = t if out is None else (out | t)
-    return out if out is not None else F.lit(False)
+def starts_with_any(c: Column | str, prefixes: Iterable[str], case_sensitive: bool = True) -> Column:
+    """OR of prefix tests (case-sensitive unless asked otherwise); null text gives null."""
+    return _any_of([folded(c, case_sensitive).startswith(folded(F.lit(p), case_sensitive)) for p in prefixes])
+
+
+def equals_any(c: Column | str, values: Iterable[str], case_sensitive: bool = True) -> Column:
+    """OR of equality tests (case-sensitive unless asked otherwise); null text gives null."""
+    return folded(c, case_sensitive).isin(*[folded(F.lit(v), case_sensitive) for v in values])
 
 
 def exact_map(c: Column | str, mapping: Iterable[tuple[str, str]]) -> Column:

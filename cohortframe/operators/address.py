@@ -98,31 +98,24 @@ def geocode_cascade(keys: DataFrame, address_points: DataFrame, params: StudyPar
     """Locate each key: primary source, then the default source, then the default
     source with the repaired street. The first hit wins and ``tier`` records it;
     ``repaired_street`` is set for keys that reached the third tier.
+
+    One join finds the points of both sources; only keys that neither has go on.
     """
-    t1 = geocode_lookup(keys, address_points, params.primary_source).withColumnsRenamed(
-        {"lon": "_lon1", "lat": "_lat1"}
-    )
-    t2 = geocode_lookup(t1, address_points, params.default_source).withColumnsRenamed(
-        {"lon": "_lon2", "lat": "_lat2"}
-    )
-    missed = t2.withColumn(
-        "repaired_street",
-        F.when(F.col("_lat1").isNull() & F.col("_lat2").isNull(), repaired_street(F.col("street"), params)),
-    )
-    t3 = geocode_lookup(missed, address_points, params.default_source, street_col="repaired_street")
-    t3 = t3.withColumnsRenamed({"lon": "_lon3", "lat": "_lat3"})
-    tier = (
-        F.when(F.col("_lat1").isNotNull(), 1)
-        .when(F.col("_lat2").isNotNull(), 2)
-        .when(F.col("_lat3").isNotNull(), 3)
-    )
-    return t3.select(
-        *KEY,
-        F.coalesce("_lon1", "_lon2", "_lon3").alias("lon"),
-        F.coalesce("_lat1", "_lat2", "_lat3").alias("lat"),
-        tier.cast("int").alias("tier"),
-        "repaired_street",
+    first, second = params.primary_source, params.default_source
+
+    def point(source: str) -> Column:
+        return F.min(F.when(F.col("source") == source, F.struct("lon", "lat")))
+
+    points = address_points.where(F.col("source").isin(first, second)).groupBy(*KEY).agg(point(first).alias("_first"), point(second).alias("_second"))
+    tried = keys.join(points, KEY, "left")
+    found = F.coalesce("_first", "_second")
+    hits = tried.where(found.isNotNull()).select(
+        *KEY, found["lon"].alias("lon"), found["lat"].alias("lat"), F.when(F.col("_first").isNotNull(), 1).otherwise(2).alias("tier"),
+        F.lit(None).cast("string").alias("repaired_street"),
     )
+    missed = tried.where(found.isNull()).select(*KEY, repaired_street(F.col("street"), params).alias("repaired_street"))
+    last = geocode_lookup(missed, address_points, second, street_col="repaired_street")
+    return hits.unionByName(last.withColumn("tier", F.when(F.col("lat").isNotNull(), 3)))
 
 
 def repair_streets(persons: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
@@ -148,3 +141,30 @@ def fallback_area(located: DataFrame, params: StudyParams = DEFAULT) -> DataFram
     """Labels for keys that no tier located (street not null)."""
     miss = located.where(F.col("tier").isNull() & F.col("street").isNotNull())
     return miss.select(*KEY, fallback_label(F.col("street"), F.col("city"), params).alias("area"))
+
+
+def street_repair_proposals(addresses: DataFrame, address_points: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Spellings of address points that unlocated streets come close to, with the number of addresses behind each.
+
+    ``addresses`` are distinct cleaned ones. Those with a null part, and those
+    that a point of any source has, need no repair. Only the name of a street,
+    after the house number, is compared, and only with points of the same number,
+    city, state and postal code, so a pair of names is compared as often as one
+    place has both. Each address proposes the nearest names within
+    ``most_edits`` changed characters, all of them on a tie.
+    """
+    points = address_points.select(*KEY).distinct()
+    unlocated = addresses.select(*KEY).dropna().join(points, KEY, "left_anti")
+    number, name = F.substring_index("street", " ", 1), F.expr("substring(street, instr(street, ' ') + 1)")
+    place = ["number", "city", "state", "postal"]
+
+    def parts(of: DataFrame, column: str) -> DataFrame:
+        return of.where(F.instr("street", " ") > 0).select(number.alias("number"), "city", "state", "postal", name.alias(column))
+
+    pairs = parts(unlocated, "name").join(parts(points, "suggested_name"), place)
+    pairs = pairs.where(F.abs(F.length("name") - F.length("suggested_name")) <= most_edits)
+    near = pairs.withColumn("distance", F.levenshtein("name", "suggested_name", most_edits)).where("distance between 1 and " + str(most_edits))
+    nearest = near.groupBy(*place, "name").agg(F.min("distance").alias("distance"))
+    return near.join(nearest, [*place, "name", "distance"]).groupBy("name", "suggested_name", "distance").agg(F.count("*").alias("addresses")).select(
+        "name", "suggested_name", "distance", "addresses"
+    )

@@ -10,12 +10,16 @@ stratum and seated in the student slots of the population frame.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.config import DEFAULT, StudyParams
 from cohortframe.functions.dates import zoneless
-from cohortframe.functions.text import contains_any, remove_first, starts_with_any
+from cohortframe.functions.text import contains_any, equals_any, folded, remove_first, starts_with_any
 from cohortframe.operators.relational import keep_group_max, number_within_groups
 
 ADDRESS = ["street", "city", "state", "postal"]
@@ -29,6 +33,8 @@ MERGED_COLUMNS = [
     "encounter_id", "person_id", "gender", "race", "birth_date", "contact_date", "category",
     "admission", "ed", "school",
 ]
+#: What merging needs of a linked encounter.
+MERGED_FROM = [*MERGED_COLUMNS, "ethnicity"]
 STRATUM = ["school", "race", "gender"]
 
 
@@ -42,14 +48,27 @@ def patient_profile(persons: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def mental_health_dx(code: Column, params: StudyParams) -> Column:
-    return starts_with_any(code, params.dx_prefixes)
+    return starts_with_any(code, params.dx_prefixes, params.match_case)
+
+
+def emergency_conditions(params: StudyParams) -> dict[str, Column]:
+    """What a visit must meet to be in the emergency cohort, by name and in order; null where a text is missing."""
+    case = params.match_case
+    return {
+        "since": F.col("arrived_at") >= zoneless(params.since),
+        "disposition": ~contains_any("disposition", params.ed_disposition_contains, case)
+        & ~equals_any("disposition", params.ed_disposition_equals, case),
+        "site": ~contains_any("site", params.ed_site_contains, case),
+        "room": ~contains_any("room", params.ed_room_contains, case),
+        "diagnosis": mental_health_dx(F.col("dx_code"), params),
+    }
 
 
 def categories_lookup(dx_categories: DataFrame, params: StudyParams) -> DataFrame:
-    """Diagnosis code to category, marked for broadcast when its size is proven small.
+    """Diagnosis code to category.
 
-    Already-prepared lookups (with ``_cat_code``) pass through, so one size
-    check can serve both cohorts.
+    Already-prepared lookups (with ``_cat_code``) pass through, so one can
+    serve both cohorts.
     """
     if "_cat_code" in dx_categories.columns:
         return dx_categories
@@ -72,14 +91,7 @@ def emergency_cohort(
     patient with two race/ethnicity rows gives two rows. The category comes
     from the whole diagnosis text, so a list of codes gets none.
     """
-    v = visits.where(
-        (F.col("arrived_at") >= zoneless(params.since))
-        & ~contains_any("disposition", params.ed_disposition_contains, params.ed_match_case)
-        & ~F.col("disposition").isin(*params.ed_disposition_equals)
-        & ~contains_any("site", params.ed_site_contains, params.ed_match_case)
-        & ~contains_any("room", params.ed_room_contains, params.ed_match_case)
-        & mental_health_dx(F.col("dx_code"), params)
-    ).select(
+    v = visits.where(reduce(and_, emergency_conditions(params).values())).select(
         "encounter_id", "record_no",
         F.to_date("arrived_at").alias("contact_date"),
         F.to_date("discharged_at").alias("discharge_date"),
@@ -96,25 +108,45 @@ def emergency_cohort(
     )
 
 
-def unit_rule_matches(stays: DataFrame, unit_rules: DataFrame, params: StudyParams) -> DataFrame:
-    """Stays with ``_rule_unit`` set when a dated unit rule holds at admission.
+def within_bounds(rule: Callable[[str], Column], moment: Column) -> Column:
+    """Whether a dated rule holds at ``moment``; ``rule`` gives the rule's columns by name.
 
-    A from bound holds when admitted_at > from_ts (>= if inclusive), a to bound
-    when admitted_at < to_ts (<= if inclusive); a null bound is open. The rule
-    table is broadcast after a size check and joined on the unit with the
-    bounds as extra join conditions (a broadcast range join).
+    A from bound holds when moment > from_ts (>= if inclusive), a to bound when
+    moment < to_ts (<= if inclusive); a null bound is open.
     """
+    lo, hi = rule("from_ts"), rule("to_ts")
+    from_ok = lo.isNull() | F.when(rule("from_inclusive"), moment >= lo).otherwise(moment > lo)
+    to_ok = hi.isNull() | F.when(rule("to_inclusive"), moment <= hi).otherwise(moment < hi)
+    return from_ok & to_ok
+
+
+def unit_rule_matches(stays: DataFrame, unit_rules: DataFrame, params: StudyParams) -> DataFrame:
+    """Stays with ``_rule_unit`` set when a dated unit rule holds at admission."""
     r = unit_rules.select(
         F.col("unit").alias("_rule_unit"), "from_ts", "to_ts", "from_inclusive", "to_inclusive"
     )
-    t = stays["admitted_at"]
-    from_ok = r["from_ts"].isNull() | F.when(r["from_inclusive"], t >= r["from_ts"]).otherwise(t > r["from_ts"])
-    to_ok = r["to_ts"].isNull() | F.when(r["to_inclusive"], t <= r["to_ts"]).otherwise(t < r["to_ts"])
-    return stays.join(r, (stays["unit"] == r["_rule_unit"]) & from_ok & to_ok, "left").drop(
+    same = folded(stays["unit"], params.match_case) == folded(r["_rule_unit"], params.match_case)
+    return stays.join(r, same & within_bounds(r.__getitem__, stays["admitted_at"]), "left").drop(
         "from_ts", "to_ts", "from_inclusive", "to_inclusive"
     )
 
 
+def with_unit_rules(stays: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """Stays with ``unit_rules``: all rules of their unit, ignoring case. No stay is repeated."""
+    rules = unit_rules.groupBy(folded("unit").alias("_unit")).agg(F.collect_list(F.struct(*unit_rules.columns)).alias("unit_rules"))
+    return stays.join(rules, folded(stays["unit"]) == rules["_unit"], "left").drop("_unit")
+
+
+def inpatient_condition(params: StudyParams) -> Column:
+    """Whether a stay of :func:`with_unit_rules` has a mental-health diagnosis or a dated unit rule."""
+
+    def holds(rule: Column) -> Column:
+        same = folded(rule["unit"], params.match_case) == folded("unit", params.match_case)
+        return same & within_bounds(rule.__getitem__, F.col("admitted_at"))
+
+    return F.coalesce(mental_health_dx(F.col("dx_code"), params), F.lit(False)) | F.coalesce(F.exists("unit_rules", holds), F.lit(False))
+
+
 def inpatient_cohort(
     stays: DataFrame,
     persons: DataFrame,
@@ -207,21 +239,19 @@ def population_frame(
     merged: DataFrame,
     school_types: DataFrame,
     params: StudyParams = DEFAULT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every student slot, seated with the patient numbered into it, with that
     patient's encounters; an empty slot is one row with null encounter fields.
+    Columns of ``merged`` in ``keep`` come along.
 
     Slots of schools without a type row are dropped, then report labels are
     shortened. Patients numbered past their stratum's slots are not seated
     (see :func:`slot_overflow`).
     """
-    seated = slots.join(
-        numbered.withColumnRenamed("slot_no", "student_id"), [*STRATUM, "student_id"], "left"
-    )
-    enc = merged.select(
-        "person_id", *STRATUM, "encounter_id", "contact_date", "category", "admission", "ed"
-    )
-    frame = seated.join(enc, ["person_id", *STRATUM], "left")
+    patients = numbered.withColumnRenamed("slot_no", "student_id")
+    enc = merged.select("person_id", *STRATUM, "encounter_id", "contact_date", "category", "admission", "ed", *keep)
+    frame = slots.join(patients.join(enc, ["person_id", *STRATUM]), [*STRATUM, "student_id"], "left")
     synthetic = F.concat(
         F.lit("slot:"), F.col("school"), F.lit("|"), F.col("race"), F.lit("|"),
         F.col("gender"), F.lit("|"), F.col("student_id").cast("string"),
@@ -235,7 +265,7 @@ def population_frame(
     is_patient = (F.col("admission") == 1) | (F.col("ed") == 1)
     return frame.select(
         label.alias("school"), "race", "gender", "encounter_id", "contact_date", "category",
-        "admission", "ed", "personal_id", "school_type",
+        "admission", "ed", *keep, "personal_id", "school_type",
         F.when(is_patient, F.col("personal_id")).alias("patient_id"),
     )
 
@@ -248,10 +278,3 @@ def slot_overflow(numbered: DataFrame, sizes: DataFrame) -> DataFrame:
         F.lit("stratum full")
     )
     return unseated.select("person_id", *STRATUM, "slot_no", reason.alias("reason"))
-
-
-__all__ = [
-    "patient_profile", "emergency_cohort", "inpatient_cohort", "unit_rule_matches", "both_cohorts",
-    "link_members", "unlinked", "recode_race", "merge_encounters", "assign_slots",
-    "population_frame", "slot_overflow", "enrolled_schools",
-]

@@ -9,7 +9,8 @@ each; they are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from cohortframe.config import DEFAULT, StudyParams
 from cohortframe.functions.dates import grade_number, zoneless
 from cohortframe.operators import address as addr
+from cohortframe.operators import attrition as attr
 from cohortframe.operators import cohort as co
 from cohortframe.operators import population as pop
 from cohortframe.operators import reports as rep
+from cohortframe.operators import returns as ret
 from cohortframe.operators import spatial as sp
+from cohortframe.operators.ratios import adjusted_rate_ratios as adjusted_ratios
 from cohortframe.session import checkpointed, run_folder
 from cohortframe.sources.sinks import read_report_csv, write_report_csv, write_table, write_table_and_read
 from cohortframe.sources.tables import Tables
@@ -77,7 +81,7 @@ class Study:
         aggregate back to them, and without it both sides would rerun the
         cohort joins.
         """
-        return co.merge_encounters(checkpointed(self.linked), keep=KEY)
+        return co.merge_encounters(checkpointed(self.linked.select(*co.MERGED_FROM, *KEY)), keep=KEY)
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -123,25 +127,31 @@ class Study:
         located = located if located is not None else self.located
         return sp.area_of_keys(located, self.t.municipalities, self.t.neighborhoods, KEY, self.p)
 
-    def encounter_areas(self, located: DataFrame | None = None) -> DataFrame:
-        m = self.merged_wide
-        norm = addr.normalize_columns(m, self.p)
-        keyed = m.select(
-            *co.MERGED_COLUMNS,
-            addr.address_excluded(F.col("street"), self.p).alias("_excluded"),
-            *[c.alias(f"_k_{n}") for c, n in zip(norm, KEY)],
-        )
+    def with_area(self, rows: DataFrame, located: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the ``area`` of their raw home address; null where it has none."""
+        keyed = rows.select("*", *[c.alias(f"_k_{n}") for c, n in zip(addr.normalize_columns(rows, self.p), KEY)])
         areas = self.areas(located).withColumnsRenamed({k: f"_a_{k}" for k in KEY})
-        cond = None
-        for k in KEY:
-            c = keyed[f"_k_{k}"].eqNullSafe(areas[f"_a_{k}"])
-            cond = c if cond is None else cond & c
-        j = keyed.join(areas, cond, "left")
-        area = F.when(F.col("_excluded"), F.lit(self.p.unknown_label)).otherwise(
-            F.coalesce(F.col("area"), F.lit(self.p.unknown_label))
-        )
-        cols = [c for c in co.MERGED_COLUMNS if c != "school"]
-        return j.select(*cols, "school", area.alias("area"))
+        same = reduce(and_, [keyed[f"_k_{k}"].eqNullSafe(areas[f"_a_{k}"]) for k in KEY])
+        return keyed.join(areas, same, "left").select(*rows.columns, "area")
+
+    def encounter_areas(self, located: DataFrame | None = None) -> DataFrame:
+        excluded, unknown = addr.address_excluded(F.col("street"), self.p), F.lit(self.p.unknown_label)
+        area = F.when(excluded, unknown).otherwise(F.coalesce("area", unknown))
+        return self.with_area(self.merged_wide, located).select(*co.MERGED_COLUMNS, area.alias("area"))
+
+    def release(self, folder: str) -> DataFrame:
+        """Publish the whole study below ``folder``, which must be new; the cohorts are built once.
+
+        ``dashboard`` has every student slot with its patient's encounters and
+        home area, and is returned; ``stratum_report`` is made from it and
+        ``grade_report`` (CSV) from the merged encounters.
+        """
+        merged = write_table_and_read(self.encounter_areas(), f"{folder}/merged_encounters")
+        write_report_csv(rep.grade_report(merged, self.enrollment, self.p), f"{folder}/grade_report", order_by=["grade_no"])
+        frame = co.population_frame(self.slots, self.numbered(merged), merged, self.t.school_types, self.p, keep=["area"])
+        dashboard = write_table_and_read(frame, f"{folder}/dashboard")
+        write_table(rep.stratum_report(dashboard, self.p), f"{folder}/stratum_report")
+        return dashboard
 
 
 # ---- entry points: one function per job, each (spark, data_dir) -> DataFrame ----
@@ -190,6 +200,28 @@ def uncategorized_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, encounters and patients left after each selection step, from the raw feeds to the merged encounters."""
+    s = Study(spark, data_dir)
+    t = s.t
+    reached = attr.reached_by_both(t.visits, t.stays, t.persons, t.demographics, t.membership, t.unit_rules, s.p)
+    return attr.attrition(write_table_and_read(reached, run_folder(spark, "steps_reached")))
+
+
+def case_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters whose place in a cohort depends on whether text is compared by case."""
+    s = Study(spark, data_dir)
+    t = s.t
+    return attr.case_rule_differences(t.visits, t.stays, t.persons, t.demographics, t.unit_rules, s.p)
+
+
+def thirty_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each mental-health inpatient stay, the patient's first return within 30 days of discharge, if any."""
+    s = Study(spark, data_dir)
+    starts = ret.cohort_starts(s.t.visits, s.t.stays, s.profile, s.t.unit_rules, s.p)
+    return ret.returns_after_discharge(s.t.stays, write_table_and_read(starts, run_folder(spark, "cohort_starts")))
+
+
 def unit_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit rule: cohort encounters that qualify only through that rule."""
     s = Study(spark, data_dir)
@@ -402,6 +434,13 @@ def stratum_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.stratum_report(s.frame(materialize=True), s.p)
 
 
+def adjusted_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient rates of races and genders against each other within the same schools, with 95% intervals."""
+    s = Study(spark, data_dir)
+    report = rep.stratum_report(s.frame(materialize=True), s.p)
+    return adjusted_ratios(write_table_and_read(report, run_folder(spark, "stratum_report")))
+
+
 def top_strata_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strata of at least 20 students with the highest encounter rate."""
     s = Study(spark, data_dir)
@@ -460,6 +499,12 @@ def repair_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return addr.repair_streets(Tables(spark, data_dir).persons)
 
 
+def street_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling repairs for street names that no address point has, by the addresses behind each."""
+    s = Study(spark, data_dir)
+    return addr.street_repair_proposals(s.location_keys, s.t.address_points)
+
+
 def fallback_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword labels for addresses no geocoding tier located."""
     s = Study(spark, data_dir)
@@ -509,6 +554,17 @@ def encounter_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table_and_read(s.encounter_areas(), run_folder(spark, "encounter_areas"))
 
 
+def address_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw home address of linked encounters with its area, null where it has none."""
+    s = Study(spark, data_dir)
+    return s.with_area(addr.address_dimension(s.linked, s.p))
+
+
+def study_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard dataset; the run also publishes the grade report and the stratum report."""
+    return Study(spark, data_dir).release(run_folder(spark, "study_release"))
+
+
 def encounters_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged encounters and patients per home area and school year."""
     s = Study(spark, data_dir)

@@ -673,3 +673,119 @@ FROM (
   FROM encounter_areas)
 GROUP BY area, school_year
 """
+
+_ED_TESTS = {
+    "since": "v.arrived_at >= TIMESTAMP '2019-01-01'",
+    "disposition": "{disposition} NOT LIKE {lwbs} AND {disposition} <> {never}",
+    "site": "{site} NOT LIKE {urgent}",
+    "room": " AND ".join("{room} NOT LIKE " + f"{{{r}}}" for r in ("urg", "mas", "uc", "_and", "grn")),
+    "diagnosis": "({dx_code} LIKE {f} OR {dx_code} LIKE {r45})",
+}
+_ED_TEXTS = {
+    "lwbs": "%LWBS%", "never": "ED Dismiss - Never Arrived", "urgent": "%URGENT%", "urg": "%URG%", "mas": "%MAS%",
+    "uc": "%UC%", "_and": "%AND%", "grn": "%GRN%", "f": "F%", "r45": "R45%",
+}
+_AZ, _az = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _ed_tests(fold: bool) -> dict[str, str]:
+    """The emergency cohort's tests on a visit ``v``, with A-Z as a-z if ``fold``."""
+    texts = {k: f"'{v.lower() if fold else v}'" for k, v in _ED_TEXTS.items()}
+    columns = {c: f"translate(v.{c}, '{_AZ}', '{_az}')" if fold else f"v.{c}" for c in ("disposition", "site", "room", "dx_code")}
+    return {name: test.format(**texts, **columns) for name, test in _ED_TESTS.items()}
+
+
+def _inpatient_test(fold: bool) -> str:
+    """The inpatient cohort's test of diagnosis and unit on a stay ``s``."""
+    dx, s_unit, r_unit = (f"translate({c}, '{_AZ}', '{_az}')" if fold else c for c in ("s.dx_code", "s.unit", "r.unit"))
+    f, r45 = ("f%", "r45%") if fold else ("F%", "R45%")
+    return f"""(COALESCE({dx} LIKE '{f}' OR {dx} LIKE '{r45}', FALSE) OR EXISTS (
+      SELECT 1 FROM unit_rules r WHERE {r_unit} = {s_unit}
+        AND (r.from_ts IS NULL OR CASE WHEN r.from_inclusive THEN s.admitted_at >= r.from_ts ELSE s.admitted_at > r.from_ts END)
+        AND (r.to_ts IS NULL OR CASE WHEN r.to_inclusive THEN s.admitted_at <= r.to_ts ELSE s.admitted_at < r.to_ts END)))"""
+
+
+def _funnel(feed: str, table: str, patient: str, steps: dict[str, str]) -> str:
+    """One row per step: what is left of ``table`` after it and all earlier ones."""
+    parts, passed = [], "TRUE"
+    for at, (name, test) in enumerate(steps.items(), 1):
+        passed += f" AND {test}"
+        parts.append(
+            f"SELECT '{feed}' AS feed, {at} AS step, '{name}' AS name, count(*) AS rows, "
+            f"count(DISTINCT encounter_id) AS encounters, count(DISTINCT {patient}) AS patients FROM {table} WHERE {passed}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+COHORT_ATTRITION_SQL = _with(COHORT_CTES) + "\nUNION ALL ".join([
+    _funnel("ed", "visits v", "record_no", {
+        "all": "TRUE", "patient": "record_no IN (SELECT record_no FROM persons)",
+        "demographics": "record_no IN (SELECT record_no FROM profile)", **_ed_tests(False),
+        "linked": "record_no IN (SELECT record_no FROM profile JOIN members USING (person_id))",
+        "merged": "encounter_id NOT IN (SELECT encounter_id FROM linked WHERE admission = 1)",
+    }),
+    _funnel("inpatient", "stays s", "person_id", {
+        "all": "TRUE", "patient": "person_id IN (SELECT person_id FROM persons)",
+        "demographics": "person_id IN (SELECT person_id FROM profile)", "since": "admitted_at >= TIMESTAMP '2019-01-01'",
+        "diagnosis_or_unit": _inpatient_test(False), "linked": "person_id IN (SELECT person_id FROM members)", "merged": "TRUE",
+    }),
+])
+
+CASE_RULE_DIFFERENCES_SQL = _with(COHORT_CTES, f"""
+loose AS (
+  SELECT DISTINCT 'ed' AS feed, v.encounter_id FROM visits v JOIN profile USING (record_no)
+  WHERE {' AND '.join(_ed_tests(True).values())}
+  UNION ALL
+  SELECT DISTINCT 'inpatient', s.encounter_id FROM stays s JOIN profile ON s.person_id = profile.person_id
+  WHERE s.admitted_at >= TIMESTAMP '2019-01-01' AND {_inpatient_test(True)}
+)""", "exact AS (SELECT DISTINCT 'ed' AS feed, encounter_id FROM ed UNION ALL SELECT DISTINCT 'inpatient', encounter_id FROM ip)") + """
+SELECT feed, encounter_id, 'case counts' AS included_if FROM (SELECT * FROM exact EXCEPT SELECT * FROM loose)
+UNION ALL
+SELECT feed, encounter_id, 'case ignored' FROM (SELECT * FROM loose EXCEPT SELECT * FROM exact)
+"""
+
+THIRTY_DAY_RETURNS_SQL = _with(COHORT_CTES, f"""
+starts AS (
+  SELECT person_id, encounter_id, min(began) AS began, bool_or(stay) AS stay FROM (
+    SELECT person_id, encounter_id, arrived_at AS began, FALSE AS stay FROM visits v JOIN profile USING (record_no)
+    WHERE {' AND '.join(_ed_tests(False).values())}
+    UNION ALL
+    SELECT s.person_id, s.encounter_id, s.admitted_at, TRUE FROM stays s
+    WHERE s.person_id IN (SELECT person_id FROM profile) AND s.admitted_at >= TIMESTAMP '2019-01-01' AND {_inpatient_test(False)}
+  ) GROUP BY ALL
+),
+ends AS (
+  SELECT person_id, encounter_id, max(discharged_at) AS discharged_at FROM stays
+  WHERE (person_id, encounter_id) IN (SELECT (person_id, encounter_id) FROM ip) GROUP BY ALL HAVING max(discharged_at) IS NOT NULL
+)""") + """
+SELECT e.person_id, e.encounter_id, e.discharged_at, s.encounter_id AS return_encounter_id, s.began AS returned_at, s.stay AS readmitted
+FROM ends e LEFT JOIN starts s ON s.person_id = e.person_id AND s.encounter_id <> e.encounter_id
+  AND s.began > e.discharged_at AND s.began <= e.discharged_at + INTERVAL 720 HOUR
+QUALIFY row_number() OVER (PARTITION BY e.person_id, e.encounter_id ORDER BY s.began, s.encounter_id) = 1
+"""
+
+STREET_REPAIR_PROPOSALS_SQL = f"""
+WITH points AS (SELECT DISTINCT street, city, state, postal FROM address_points),
+unlocated AS (
+  SELECT street, city, state, postal FROM ({NORMALIZE_ADDRESS_SQL}) WHERE street IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND postal IS NOT NULL
+  EXCEPT SELECT * FROM points
+),
+pairs AS (
+  SELECT u.*, substr(u.street, instr(u.street, ' ') + 1) AS name, substr(p.street, instr(p.street, ' ') + 1) AS suggested_name
+  FROM unlocated u JOIN points p USING (city, state, postal)
+  WHERE u.street LIKE '% %' AND p.street LIKE '% %' AND split_part(u.street, ' ', 1) = split_part(p.street, ' ', 1)
+),
+near AS (
+  SELECT *, levenshtein(name, suggested_name) AS distance FROM pairs WHERE levenshtein(name, suggested_name) <= 2
+  QUALIFY distance = min(distance) OVER (PARTITION BY street, city, state, postal)
+)
+SELECT name, suggested_name, CAST(distance AS INTEGER) AS distance, count(*) AS addresses FROM near GROUP BY ALL
+"""
+
+ADDRESS_AREAS_SQL = _with(COHORT_CTES, ADDRESS_CTES, AREA_CTES) + f"""
+SELECT d.street, d.city, d.state, d.postal, a.area
+FROM (SELECT DISTINCT street, city, state, postal FROM linked WHERE street IS NOT NULL AND street NOT LIKE '222 %') d
+LEFT JOIN (SELECT * FROM assigned UNION ALL SELECT * FROM fallback) a
+  ON a.street IS NOT DISTINCT FROM {_norm_street('d.street')} AND a.city IS NOT DISTINCT FROM trim({_title('d.city')})
+  AND a.state IS NOT DISTINCT FROM d.state AND a.postal IS NOT DISTINCT FROM substr(d.postal, 1, 5)
+"""

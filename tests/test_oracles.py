@@ -56,9 +56,17 @@ CASES = [
     ("assign_area", q.ASSIGN_AREA_SQL),
     ("encounter_areas", q.ENCOUNTER_AREAS_SQL),
     ("encounters_by_area_year", q.ENCOUNTERS_BY_AREA_YEAR_SQL),
+    ("cohort_attrition", q.COHORT_ATTRITION_SQL),
+    ("case_rule_differences", q.CASE_RULE_DIFFERENCES_SQL),
+    ("thirty_day_returns", q.THIRTY_DAY_RETURNS_SQL),
+    ("address_areas", q.ADDRESS_AREAS_SQL),
+    ("street_repair_proposals", q.STREET_REPAIR_PROPOSALS_SQL),
 ]
 
-COLUMNS = {"address_dimension": ["street", "city", "state", "postal"]}
+COLUMNS = {
+    "address_dimension": ["street", "city", "state", "postal"],
+    "address_areas": ["street", "city", "state", "postal", "area"],
+}
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
