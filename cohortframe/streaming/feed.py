@@ -5,11 +5,11 @@ keeps its progress in a checkpoint folder (so a restart neither loses nor
 repeats rows) and writes to a sink folder. No watermark is set: the study
 counts late records whatever their delay, so no state may be dropped.
 
-Stateful jobs (deduplication, monthly counts) run a streaming aggregation in
-update mode and append each micro-batch's changed groups to a changelog
-sink, written idempotently per batch id. The monthly job also recounts the
-months each batch touched and upserts them into a month table; the
-deduplicated feed is compacted from its changelog into a table on demand.
+Deduplication keeps no state: the stream appends every record once, and equal
+records are grouped when the table is written. The monthly counts run a
+streaming aggregation in update mode and append each micro-batch's changed
+groups to a changelog; the months a batch touched are recounted from it and
+appended to a month table, where the highest count wins.
 """
 
 from __future__ import annotations
@@ -73,23 +73,11 @@ def start_emergency_cohort(
     return _trigger(w, available_now, interval).start()
 
 
-def _changelog_writer(sink_dir: str):
-    """Append a micro-batch's changed groups. A replayed batch appends the same
-    rows again; readers take the latest value per group (a maximum count, a
-    minimum first load time), so repeats change nothing and nothing is deleted."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_dir)
-
-    return write
-
-
 PATIENT_MONTHS = T.StructType(
     [
         T.StructField("person_id", T.StringType()),
         T.StructField("visits", T.LongType()),
         T.StructField("month", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 MONTHLY_COUNTS = T.StructType(
@@ -97,14 +85,13 @@ MONTHLY_COUNTS = T.StructType(
         T.StructField("month", T.DateType()),
         T.StructField("visits", T.LongType()),
         T.StructField("patients", T.LongType()),
-        T.StructField("as_of_batch", T.LongType()),
     ]
 )
 
 
-def monthly_table(spark: SparkSession, table_dir: str, buckets: int = 16) -> KeyedTable:
-    """The month table: one row per month, the latest recount winning."""
-    return KeyedTable(spark, table_dir, MONTHLY_COUNTS, ["month"], "as_of_batch", buckets)
+def monthly_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The month table: one row per month. Visits are only ever added, so the recount with most of them is the latest."""
+    return KeyedTable(spark, table_dir, MONTHLY_COUNTS, ["month"], "visits")
 
 
 def _month_totals(patient_months: DataFrame) -> DataFrame:
@@ -134,7 +121,7 @@ def start_monthly_counts(
     per patient and month absorbs); with
     ``table_dir``, the months the batch touched are then recounted from the
     changelog (partition-pruned to those months) and upserted into the month
-    table, so a month already written is updated in place.
+    table, so a month already written is updated.
     """
     spark = visits_stream.sparkSession
     cohort = co.emergency_cohort(visits_stream, persons, demographics, dx_categories, params)
@@ -146,20 +133,14 @@ def start_monthly_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("append")
-                .partitionBy("month")
-                .parquet(sink_dir)
-            )
+            batch.write.mode("append").partitionBy("month").parquet(sink_dir)
             if table is None:
                 return
             months = [r[0] for r in batch.select("month").distinct().collect()]
             if not months:
                 return
             log = spark.read.schema(PATIENT_MONTHS).parquet(sink_dir)
-            totals = _month_totals(log.where(F.col("month").isin(months)))
-            table.upsert(totals.withColumn("as_of_batch", F.lit(batch_id).cast("long")), f"{checkpoint_dir}#{batch_id}")
+            table.append(_month_totals(log.where(F.col("month").isin(months))))
         finally:
             batch.unpersist()
 
@@ -174,7 +155,7 @@ def read_monthly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained month table."""
-    return monthly_table(spark, table_dir).read().drop("as_of_batch")
+    return monthly_table(spark, table_dir).read()
 
 
 def start_dedup(
@@ -184,30 +165,25 @@ def start_dedup(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep each distinct visit record once with its first load time and copy count.
-
-    Records are equal when every column except the load time is equal (nulls
-    equal, as grouping treats them).
-    """
-    agg = visits_stream.groupBy(*RECORD).agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies")
-    )
+    """Append every visit record to ``sink_dir`` once, across restarts; see :func:`read_dedup`."""
     w = (
-        agg.writeStream.outputMode("update")
+        visits_stream.select(*RECORD, "loaded_at").writeStream.format("parquet")
+        .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changelog_writer(sink_dir))
     )
     return _trigger(w, available_now, interval).start()
 
 
 def write_dedup_table(spark: SparkSession, sink_dir: str, table_dir: str) -> DataFrame:
-    """Write the compacted deduplicated feed as a table and continue from it."""
+    """Write the deduplicated feed as a table and continue from it."""
     return write_table_and_read(read_dedup(spark, sink_dir), table_dir)
 
 
 def read_dedup(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Compact the changelog: first load time only decreases and copies only grow."""
-    log = spark.read.parquet(sink_dir)
-    return log.groupBy(*RECORD).agg(
-        F.min("first_loaded_at").alias("first_loaded_at"), F.max("copies").alias("copies")
-    )
+    """Each distinct visit record once, with its first load time and copy count.
+
+    Records are equal when every column except the load time is equal (nulls
+    equal, as grouping treats them).
+    """
+    rows = spark.read.schema(SCHEMAS["visits"]).parquet(sink_dir)
+    return rows.groupBy(*RECORD).agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("copies"))

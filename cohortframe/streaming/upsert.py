@@ -1,27 +1,17 @@
 """Keyed tables that merge each load of an extract, the latest load winning.
 
-A keyed table lives in one folder of a shared file system. Rows are spread
-over a fixed number of buckets by a hash of the key. Merging a batch finds
-the buckets its keys fall in, reads only those buckets of the table, unions
-the batch, keeps per key the rows with the greatest load time (distinct
-ties all stay, exact repeats once) and writes the merged buckets to a new
-folder ``v00000002-<attempt>/_bucket=k``; untouched buckets are not copied,
-and no folder is ever overwritten or deleted (an attempt that stops before
-its commit leaves an unreferenced folder behind).
-A commit marker in ``_commits`` then records, for every bucket, the version
-folder that holds it, and the batch id. A batch that is already committed is
-skipped, and the merge itself is idempotent, so re-running a batch after a
-stop changes nothing. Readers only follow committed markers.
+Loads are appended as they come. Readers take, for each key, the rows of the
+latest load time, so a load that is appended again after a stop changes
+nothing, and loads may come in any order. Now and then the table is compacted:
+its latest rows are written as a new table, to which later loads go.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,128 +23,38 @@ def merge_latest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return keep_group_max(rows, keys, order_col, null_safe=True).distinct()
 
 
-class _Fs:
-    """Minimal access to the Hadoop file system holding a table (any shared store)."""
+@dataclass(frozen=True)
+class KeyedTable:
+    """A folder of loads with one ``schema``, keyed by ``keys``; the greatest ``order_col`` wins."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._io = jvm.org.apache.commons.io.IOUtils
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    spark: SparkSession
+    folder: str
+    schema: T.StructType
+    keys: Sequence[str]
+    order_col: str
 
-    def list_names(self, folder: str) -> list[str]:
-        p = self._path(folder)
-        if not self.fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(p)]
+    def append(self, load: DataFrame) -> None:
+        load.select(*self.schema.fieldNames()).write.mode("append").parquet(self.folder)
 
-    def read_text(self, path: str) -> str:
-        stream = self.fs.open(self._path(path))
-        try:
-            return self._io.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+    def read(self) -> DataFrame:
+        """The latest rows of every key; distinct rows that tie all stay."""
+        return merge_latest(self.spark.read.schema(self.schema).parquet(self.folder), self.keys, self.order_col)
 
-    def write_text(self, path: str, text: str) -> None:
-        out = self.fs.create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+    def compacted(self, folder: str) -> KeyedTable:
+        """A new table in ``folder`` with only the latest rows of this one.
 
-
-class KeyedTable:
-    """A table keyed by ``keys`` where merges keep the rows with the latest ``order_col``.
-
-    ``buckets`` fixes how finely merges are confined: size it so a bucket holds
-    a few hundred megabytes at the table's expected size.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order_col: str,
-        buckets: int = 16,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.order_col = order_col
-        self.buckets = buckets
-        self._fs = _Fs(spark, self.root)
-
-    def _commits(self) -> dict[int, dict]:
-        out = {}
-        for name in self._fs.list_names(f"{self.root}/_commits"):
-            if name.isdigit():
-                out[int(name)] = json.loads(self._fs.read_text(f"{self.root}/_commits/{name}"))
-        return out
-
-    def version(self) -> int:
-        c = self._commits()
-        return max(c) if c else 0
-
-    def committed_batches(self) -> set[str]:
-        return {c["batch"] for c in self._commits().values()}
-
-    def _manifest(self) -> dict[int, str]:
-        c = self._commits()
-        return {int(k): v for k, v in c[max(c)]["buckets"].items()} if c else {}
-
-    def _paths(self, manifest: dict[int, str], buckets) -> list[str]:
-        return [f"{self.root}/{manifest[b]}/_bucket={b}" for b in sorted(buckets) if b in manifest]
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _read_buckets(self, manifest: dict[int, str], buckets) -> DataFrame:
-        paths = self._paths(manifest, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        manifest = self._manifest()
-        return self._read_buckets(manifest, manifest.keys())
-
-    def upsert(self, batch: DataFrame, batch_id: str | int) -> bool:
-        """Merge one batch; returns False when that batch was already committed."""
-        batch_id = str(batch_id)
-        commits = self._commits()
-        if batch_id in {c["batch"] for c in commits.values()}:
-            return False
-        v = max(commits) if commits else 0
-        manifest = {int(k): n for k, n in commits[v]["buckets"].items()} if commits else {}
-        incoming = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        current = self._read_buckets(manifest, touched).withColumn("_bucket", self._bucket())
-        merged = merge_latest(current.unionByName(incoming), self.keys, self.order_col)
-        folder = f"v{v + 1:08d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
-        manifest.update({b: folder for b in touched})
-        marker = {"batch": batch_id, "buckets": {str(b): n for b, n in sorted(manifest.items())}}
-        self._fs.write_text(f"{self.root}/_commits/{v + 1:08d}", json.dumps(marker))
-        return True
+        A load appended to this table meanwhile can be appended to the new one
+        as well, whether or not the compaction has seen it.
+        """
+        self.read().write.parquet(folder)
+        return KeyedTable(self.spark, folder, self.schema, self.keys, self.order_col)
 
 
 def start_upsert_stream(
     source: DataFrame, table: KeyedTable, checkpoint_dir: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Merge every micro-batch of a feed stream into ``table``.
-
-    The stream checkpoint hands each batch id to the merge once; if a batch
-    is replayed after a failure, its commit marker makes the merge a no-op.
-    Batch ids are qualified by the checkpoint folder, so a stream started
-    from a new checkpoint never mistakes its batches for an older stream's.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, f"{checkpoint_dir}#{batch_id}")
-
-    w = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    """Append every micro-batch of a feed stream to ``table``; one that is replayed after a failure changes nothing."""
+    table.append(table.spark.createDataFrame([], table.schema))  # so that the table can be read before its first load
+    w = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, _: table.append(batch))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()

@@ -1,9 +1,8 @@
 """Streaming jobs across a stop and restart, and keyed upserts in any batch split."""
 
-import uuid
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortframe.plans import study
 from cohortframe.session import run_folder
@@ -66,25 +65,47 @@ def test_dedup_and_monthly_streams_match_batch(spark, odd_dir):
     )
     assert _rows(feed.read_monthly_counts(spark, f"{out}/monthly")) == _rows(monthly)
     assert _rows(feed.read_monthly_table(spark, f"{out}/months")) == _rows(monthly)
-
-
-def _latest_visits(visits):
-    return merge_latest(visits, ["encounter_id"], "loaded_at")
+    again = feed.start_monthly_counts(  # counts anew, from the first load on
+        feed.read_feed(spark, landing, max_files_per_trigger=1), t.persons, t.demographics, t.dx_categories,
+        f"{out}/monthly", f"{out}/c3", table_dir=f"{out}/months",
+    )
+    again.awaitTermination()
+    assert _rows(feed.read_monthly_table(spark, f"{out}/months")) == _rows(monthly)
 
 
 def test_upsert_any_split_and_rerun(spark, odd_dir):
     visits = read_table(spark, odd_dir, "visits")
-    expected = _rows(_latest_visits(visits))
+    expected = _rows(merge_latest(visits, ["encounter_id"], "loaded_at"))
     splits = [visits.randomSplit([1.0, 1.0, 1.0], seed=s) for s in (1, 2)]
     for parts in splits + [list(reversed(splits[0]))]:
         table = KeyedTable(spark, run_folder(spark, "test_upsert"), SCHEMAS["visits"], ["encounter_id"], "loaded_at")
-        for i, p in enumerate(parts):
-            assert table.upsert(p, f"b{i}")
-        assert not table.upsert(parts[0], "b0")
+        for p in parts:
+            table.append(p)
+        assert _rows(table.read()) == expected
+        table.append(parts[0])
         assert _rows(table.read()) == expected
-        before = table.version()
-        table.upsert(parts[1], f"again-{uuid.uuid4().hex}")
-        assert _rows(table.read()) == expected and table.version() == before + 1
+
+
+def test_stop_and_compaction(spark):
+    """Loads made up for the test; the second one stops half-way and runs again."""
+    schema = T.StructType.fromDDL("id long, value string, loaded int")
+    table = KeyedTable(spark, run_folder(spark, "test_keyed"), schema, ["id"], "loaded")
+
+    def load(*rows):
+        return spark.createDataFrame(rows, schema)
+
+    table.append(load((1, "a", 1), (2, "b", 1), (None, "n", 1), (1, "a", 1)))
+    second = [(1, "c", 2), (2, "old", 0), (3, "d", 2), (3, "e", 2)]
+    table.append(load(*second[:2]))
+    table.append(load(*second))
+    expected = _rows(load((1, "c", 2), (2, "b", 1), (None, "n", 1), (3, "d", 2), (3, "e", 2)))
+    assert _rows(table.read()) == expected
+    smaller = table.compacted(run_folder(spark, "test_keyed"))
+    assert spark.read.parquet(smaller.folder).count() == 5
+    smaller.append(load(*second))
+    assert _rows(smaller.read()) == expected
+    smaller.append(load((1, "f", 3)))
+    assert [r.value for r in smaller.read().where("id = 1").collect()] == ["f"]
 
 
 def test_upsert_stream_of_stays(spark, odd_dir):
@@ -95,19 +116,5 @@ def test_upsert_stream_of_stays(spark, odd_dir):
     table = KeyedTable(spark, f"{out}/table", SCHEMAS["stays"], ["encounter_id", "unit"], "loaded_at")
     source = feed.read_feed(spark, f"{out}/landing", "stays", max_files_per_trigger=1)
     start_upsert_stream(source, table, f"{out}/checkpoint").awaitTermination()
-    start_upsert_stream(source, table, f"{out}/checkpoint").awaitTermination()
+    start_upsert_stream(source, table, f"{out}/new_checkpoint").awaitTermination()  # every load comes again
     assert _rows(table.read()) == _rows(merge_latest(stays, ["encounter_id", "unit"], "loaded_at"))
-
-
-def test_small_batch_rewrites_only_its_bucket(spark, odd_dir):
-    visits = read_table(spark, odd_dir, "visits")
-    table = KeyedTable(spark, run_folder(spark, "test_upsert_bucket"), SCHEMAS["visits"], ["encounter_id"], "loaded_at", 8)
-    table.upsert(visits, "all")
-    before = table._manifest()
-    one = visits.orderBy("encounter_id", "loaded_at").limit(1).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
-    assert table.upsert(one, "late")
-    after = table._manifest()
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1 and after[changed[0]].startswith(f"v{table.version():08d}-")
-    expected = merge_latest(visits.unionByName(one), ["encounter_id"], "loaded_at")
-    assert _rows(table.read()) == _rows(expected)
