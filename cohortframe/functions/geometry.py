@@ -65,6 +65,27 @@ def part_contains(part: Column, px: Column, py: Column) -> Column:
     return on_boundary | (in_shell & ~in_hole)
 
 
+def part_covers(part: Column, min_lon: Column, min_lat: Column, size: float) -> Column:
+    """The whole square of ``size`` degrees from (min_lon, min_lat) is inside the part.
+
+    True if no edge comes near the square and its middle is inside. An edge is
+    near if its bounding box meets the square, so some squares are not
+    recognised, but none is wrongly.
+    """
+    margin = size * 1e-6  # covers rounding in the square's corners
+
+    def near(a: Column, b: Column) -> Column:
+        return (
+            (F.least(a["lon"], b["lon"]) <= min_lon + (size + margin))
+            & (F.greatest(a["lon"], b["lon"]) >= min_lon - margin)
+            & (F.least(a["lat"], b["lat"]) <= min_lat + (size + margin))
+            & (F.greatest(a["lat"], b["lat"]) >= min_lat - margin)
+        )
+
+    crossed = F.exists(part, lambda ring: F.size(_edges_where(ring, near)) > 0)
+    return ~crossed & part_contains(part, min_lon + size / 2, min_lat + size / 2)
+
+
 def part_bbox(part: Column) -> Column:
     """Bounding box of a part's shell as struct(min_lon, max_lon, min_lat, max_lat)."""
     shell = F.get(part, 0)

@@ -1,16 +1,17 @@
 """Point-in-polygon area assignment on Spark.
 
-The spatial join is an equi-join on grid cells followed by an exact test:
-every polygon part is replicated over the cells its bounding box covers,
-every point falls in exactly one cell, and only (point, part) pairs that
-share a cell are tested by ray casting, so the join never forms all pairs.
+The spatial join is an equi-join on grid cells. An index lists the cells that
+each polygon part's bounding box covers, without the geometry, and marks those
+that lie wholly inside the part: points there are in it. Only points in the
+other cells meet the part's geometry, for an exact test by ray casting, so the
+join never forms all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.config import DEFAULT, StudyParams
@@ -19,6 +20,7 @@ from cohortframe.functions.geometry import (
     hole_count,
     part_bbox,
     part_contains,
+    part_covers,
     polygon_is_valid,
 )
 from cohortframe.functions.text import apply_edits, exact_map, title_case
@@ -28,18 +30,36 @@ def cell_of(value, cell: float):
     return F.floor(value / F.lit(cell)).cast("bigint")
 
 
-def polygon_cells(polygons: DataFrame, label: str, cell: float) -> DataFrame:
-    """One row per (label, part, grid cell covered by the part's bounding box)."""
-    parts = polygons.select(label, F.posexplode("parts").alias("_part_no", "part")).withColumn(
-        "_bb", part_bbox(F.col("part"))
-    )
+def polygon_parts(polygons: DataFrame) -> DataFrame:
+    """One row for each different part of ``polygons``, with ``part`` and its key ``_part``; ``parts`` goes."""
+    parts = polygons.withColumn("part", F.explode("parts")).drop("parts")
+    return parts.withColumn("_part", F.xxhash64("part"))
+
+
+def polygon_cells(parts: DataFrame, cell: float) -> DataFrame:
+    """The grid cells that each part's bounding box covers, with ``_inside`` if the part covers the whole cell."""
+    boxes = parts.withColumn("_bb", part_bbox(F.col("part")))
     cx = F.sequence(cell_of(F.col("_bb.min_lon"), cell), cell_of(F.col("_bb.max_lon"), cell))
     cy = F.sequence(cell_of(F.col("_bb.min_lat"), cell), cell_of(F.col("_bb.max_lat"), cell))
-    return (
-        parts.withColumn("_cx", F.explode(cx))
-        .withColumn("_cy", F.explode(cy))
-        .select(label, "_part_no", "part", "_cx", "_cy")
-    )
+    cells = boxes.withColumn("_cx", F.explode(cx)).withColumn("_cy", F.explode(cy))
+    inside = part_covers(F.col("part"), F.col("_cx") * cell, F.col("_cy") * cell, cell)
+    return cells.withColumn("_inside", inside).drop("_bb", "part")
+
+
+def with_polygons(points: DataFrame, polygons: DataFrame, cell: float, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Each point with the columns of every polygon that may contain it, and ``_hit`` if it does.
+
+    ``polygons`` has ``parts`` and any other columns. A point near no polygon
+    comes once, with nulls; one in several parts of a polygon comes several times.
+    """
+    parts = polygon_parts(polygons)
+    cells = polygon_cells(parts, cell)
+    placed = points.withColumn("_cx", cell_of(F.col(lon), cell)).withColumn("_cy", cell_of(F.col(lat), cell))
+    pairs = placed.join(cells, ["_cx", "_cy"], "left")
+    shapes = parts.select(F.col("_part").alias("_shape"), "part").dropDuplicates(["_shape"])
+    near = pairs.join(shapes, (F.col("_part") == F.col("_shape")) & ~F.col("_inside"), "left")
+    hit = F.when(F.col("_part").isNull(), False).when(F.col("_inside"), True).otherwise(part_contains(F.col("part"), F.col(lon), F.col(lat)))
+    return near.withColumn("_hit", hit).drop("_cx", "_cy", "_part", "_inside", "_shape", "part")
 
 
 def points_in_polygons(
@@ -55,11 +75,7 @@ def points_in_polygons(
     Containment is planar, boundary included; a point inside a hole is out.
     A label appears once per point even when several of its parts contain it.
     """
-    cells = polygon_cells(polygons, label, cell)
-    pts = points.withColumn("_cx", cell_of(F.col(lon), cell)).withColumn("_cy", cell_of(F.col(lat), cell))
-    pairs = pts.join(cells, ["_cx", "_cy"], "inner")
-    hits = pairs.where(part_contains(F.col("part"), F.col(lon), F.col(lat)))
-    return hits.drop("_cx", "_cy", "_part_no", "part").distinct()
+    return with_polygons(points, polygons.select(label, "parts"), cell, lon, lat).where("_hit").drop("_hit").distinct()
 
 
 def municipal_name(namelsad, params: StudyParams = DEFAULT):
@@ -117,13 +133,11 @@ def municipality_of_point(
     return hits.select(*keys, "municipality")
 
 
-def area_cells(municipalities: DataFrame, neighborhoods: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
-    """Grid cells of both boundary layers, tagged with their layer and label."""
-    munis = select_boundaries(municipalities, params).select(F.col("municipality").alias("label"), "parts")
-    nbhd = renamed_neighborhoods(neighborhoods, params).select(F.col("neighborhood").alias("label"), "parts")
-    m = polygon_cells(munis, "label", params.grid_cell).withColumn("layer", F.lit("municipality"))
-    n = polygon_cells(nbhd, "label", params.grid_cell).withColumn("layer", F.lit("neighborhood"))
-    return m.unionByName(n)
+def area_polygons(municipalities: DataFrame, neighborhoods: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Polygons of both boundary layers, tagged with their layer and label."""
+    munis = select_boundaries(municipalities, params).select(F.lit("municipality").alias("layer"), F.col("municipality").alias("label"), "parts")
+    nbhd = renamed_neighborhoods(neighborhoods, params).select(F.lit("neighborhood").alias("layer"), F.col("neighborhood").alias("label"), "parts")
+    return munis.unionByName(nbhd)
 
 
 def area_of_keys(
@@ -140,24 +154,16 @@ def area_of_keys(
     containing neighbourhood, and no row when none contains it. Keys that no
     tier located get the keyword fallback label (when their street is known).
 
-    The keys are left-joined once to the grid cells of both layers, with the
-    exact containment test in the join condition, and the hits are folded per
-    key, so the keys are read once whatever the outcome.
+    The keys are joined once to the grid cells of both layers, and the hits are
+    folded per key, so the keys are read once whatever the outcome.
     """
     keys = list(keys)
-    cell = params.grid_cell
-    cells = area_cells(municipalities, neighborhoods, params).withColumnsRenamed({"_cx": "_ccx", "_cy": "_ccy"})
-    pts = located.withColumn("_cx", cell_of(F.col("lon"), cell)).withColumn("_cy", cell_of(F.col("lat"), cell))
-    cond = (
-        (pts["_cx"] == cells["_ccx"])
-        & (pts["_cy"] == cells["_ccy"])
-        & part_contains(cells["part"], pts["lon"], pts["lat"])
-    )
-    pairs = pts.join(cells, cond, "left")
-    folded = pairs.groupBy(*keys, "tier").agg(
-        F.max(F.when(F.col("layer") == "municipality", F.col("label"))).alias("_muni"),
-        F.max(F.when(F.col("layer") == "neighborhood", F.col("label"))).alias("_nbhd"),
-    )
+    pairs = with_polygons(located, area_polygons(municipalities, neighborhoods, params), params.grid_cell)
+
+    def within(layer: str) -> Column:
+        return F.max(F.when(F.col("_hit") & (F.col("layer") == layer), F.col("label")))
+
+    folded = pairs.groupBy(*keys, "tier").agg(within("municipality").alias("_muni"), within("neighborhood").alias("_nbhd"))
     from cohortframe.operators.address import fallback_label
 
     area = (

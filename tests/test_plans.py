@@ -75,3 +75,36 @@ def test_feed_filters_reach_the_scan(plans):
 def test_spatial_join_is_an_equi_join_on_cells(plans):
     area = plans["assign_area"]
     assert "_cx" in area and ("BroadcastHashJoin" in area or "SortMergeJoin" in area)
+
+
+def _nodes(df) -> str:
+    """The optimized plan, one operator a line."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_border_cells_meet_a_polygon(spark, sf001):
+    """The cell index has no geometry, and most located addresses need no exact test."""
+    s = Study(spark, sf001)
+    polygons = sp.area_polygons(s.t.municipalities, s.t.neighborhoods, s.p)
+    cells = sp.polygon_cells(sp.polygon_parts(polygons), s.p.grid_cell)
+    assert set(cells.columns) == {"layer", "label", "_part", "_cx", "_cy", "_inside"}
+    assert cells.where("_inside").count() > 0
+
+
+def test_located_keys_do_not_reach_the_third_tier(spark, sf001):
+    plan = _nodes(Study(spark, sf001).located)
+    last = plan[plan.index("repaired_street", plan.index("Union")) :]
+    assert "Join LeftOuter" in last and "isnull(coalesce(_first" in last
+
+
+def test_patients_are_seated_with_their_encounters(spark, sf001):
+    """No join key is null for empty slots: encounters are joined to patients, not to slots."""
+    joins = [line for line in _nodes(Study(spark, sf001).frame()).splitlines() if "Join LeftOuter" in line]
+    assert any("student_id" in line for line in joins)
+    assert not any("person_id" in line and "school" in line for line in joins)
+
+
+def test_merging_keeps_only_what_it_needs(spark, sf001):
+    s = Study(spark, sf001)
+    plan = s.merged_wide._jdf.queryExecution().analyzed().toString()
+    assert "dx_name" not in plan and "disposition" not in plan
