@@ -10,7 +10,10 @@ the other:
    up of too many such tokens has no partner at all, which settles most
    documents; the others meet under their rarest shared tokens only.
 
-Sets that meet under both orders are verified by comparing them whole. Within
+Sets that meet under both orders, and whose sketches allow that they are similar,
+are verified by comparing them whole. A sketch has a bit for each class of
+tokens, set if the set holds an odd number of them, so the bits in which two
+sketches differ number no more than the tokens that only one set has. Within
 a large group under one token, members are compared with a few hubs; those
 that a link has already connected need no comparison, and hubs are added until
 nothing unconnected is left to compare. Equal sets are one class throughout.
@@ -19,6 +22,8 @@ nothing unconnected is left to compare. Equal sets are one class throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,8 @@ from cohortframe.llm.inputs import read, written
 
 #: Words of a shingle. Sets are similar if 100 * intersection >= SIMILAR * union.
 SHINGLE, SIMILAR = 5, 80
+#: Numbers of 64 bits that make up the sketch of a set.
+SKETCH = [f"bits{i}" for i in range(8)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -62,8 +69,15 @@ def least_common(n: np.ndarray | int):
     return -(-n * SIMILAR // 100)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each class of tokens, by their hash, whether their number is odd."""
+    classes = 64 * len(SKETCH)
+    odd = np.bincount((tokens % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def hashed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, a key that equal sets share, and the first tokens in hash order of each text."""
+    """Size, a key that equal sets share, the first tokens in hash order, and the sketch of each text."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             some = batch.slice(at, 500)
@@ -73,7 +87,8 @@ def hashed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = [s[: n - least_common(n) + max(n // 5, 1)].view(np.int64) for s, n in zip(sets, size, strict=True)]
             ends = pa.array(np.cumsum([0, *map(len, first)]).astype(np.int32))
             tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(first)))
-            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(size, pa.int64()), pa.array(same, pa.int64()), tokens], ["id", "n", "same", "tokens"])
+            bits = [pa.array(b) for b in np.array([sketch(s) for s in sets]).T.copy()]
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(size, pa.int64()), pa.array(same, pa.int64()), tokens, *bits], ["id", "n", "same", "tokens", *SKETCH])
 
 
 def meeting_tokens(sets: DataFrame) -> DataFrame:
@@ -114,7 +129,7 @@ def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_classes(met: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the classes that links connect.
 
-    ``met`` has ``token``, ``same`` and ``n``; ``texts`` has ``same`` and ``text``.
+    ``met`` has ``token``, ``same``, ``n`` and the sketch; ``texts`` has ``same`` and ``text``.
     """
     met = meetings(met)
     whole = written(texts.join(met.select("same").distinct(), "same", "left_semi").mapInArrow(whole_sets, "same long, tokens binary"), "whole_sets")
@@ -124,9 +139,12 @@ def similar_classes(met: DataFrame, texts: DataFrame) -> DataFrame:
         return both.select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
 
     def near(one: Column, other: Column) -> Column:
-        return (one["n"] * SIMILAR <= other["n"] * 100) & (other["n"] * SIMILAR <= one["n"] * 100)
+        sizes = (one["n"] * SIMILAR <= other["n"] * 100) & (other["n"] * SIMILAR <= one["n"] * 100)
+        apart = reduce(add, [F.bit_count(one[b].bitwiseXOR(other[b])) for b in SKETCH])
+        # Of both sets together, so many tokens may be in one set only.
+        return sizes & (apart * (100 + SIMILAR) <= (one["n"] + other["n"]) * (100 - SIMILAR))
 
-    return connected(met.select("token", "same", "n"), similar, near)
+    return connected(met.select("token", "same", "n", *SKETCH), similar, near)
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -138,8 +156,9 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     linked with nothing. Repeated rows come out as often as they go in.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    sets = written(texts.mapInArrow(hashed_sets, "id long, n long, same long, tokens array<long>"), "shingle_sets")
-    met = written(meeting_tokens(sets.where("n > 0")), "meeting_tokens")
+    sets = written(texts.mapInArrow(hashed_sets, f"id long, n long, same long, tokens array<long>, {' long, '.join(SKETCH)} long"), "shingle_sets")
+    met = meeting_tokens(sets.where("n > 0").select("id", "n", "same", "tokens"))
+    met = written(met.join(sets.select("same", *SKETCH).dropDuplicates(["same"]), "same"), "meeting_tokens")
     first = written(sets.select("id", "same").join(met.select("same").distinct(), "same").groupBy("same").agg(F.min("id").alias("id")), "first_documents")
     roots = similar_classes(met, texts.join(first, "id").select("same", "text"))
     rows = sets.select("id", "n", "same").join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
