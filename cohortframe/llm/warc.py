@@ -33,7 +33,7 @@ from cohortframe.session import run_folder
 ARCHIVE_BYTES = 1 << 30
 #: Payloads shorter than this are always stored.
 LEAST_REVISITED = 100
-#: The dictionary is trained on this many pages at most, by hash of their ids, and as many bytes of each.
+#: The dictionary is trained on about this many pages, drawn by hash of their ids, and as many bytes of each.
 SAMPLED_PAGES, SAMPLED_BYTES, DICTIONARY_BYTES = 2000, 16_384, 65_536
 #: Marks the skippable frame with the dictionary, and a trained dictionary in it.
 DICTIONARY_FRAME, DICTIONARY = 0x184D2A5D, 0xEC30A437
@@ -141,7 +141,10 @@ def frames(source: BinaryIO) -> Iterator[bytes]:
 
 def trained_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of the pages' payloads; none if they are too few to train one."""
-    rows = pages.where("payload is not null").orderBy(F.xxhash64("id"), "id").limit(SAMPLED_PAGES).select(F.substring("payload", 1, SAMPLED_BYTES))
+    share = SAMPLED_PAGES / max(pages.count(), 1)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)
+    # The limit only matters where many rows have one id.
+    rows = pages.where(F.col("payload").isNotNull() & drawn).select(F.substring("payload", 1, SAMPLED_BYTES)).limit(2 * SAMPLED_PAGES)
     samples = [bytes(r[0]) for r in rows.collect()]
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
