@@ -23,18 +23,24 @@ from cohortframe.llm.inputs import read, written
 
 #: Features are hashed to this many weights; rated documents to fit on, at most; standard deviations above chance that a feature needs in some grade.
 WEIGHTS, FIT_ROWS, SURPRISE = 1 << 18, 12_000, 5.0
-#: Words count by so many first letters, so that their inflected forms are one feature.
+#: Words count by so many first letters, which their inflected forms share, and by all that follows.
 STEM = 5
+#: Longer runs of letters, such as sentences in scripts without spaces, count by all their pieces of PIECE letters.
+LONG, PIECE = 24, 3
 WORDS_AND_SIGNS = re.compile(r"\w+|[^\w\s]+")
 
 
 def features(text: str | None) -> np.ndarray:
-    """Hashed word stems and runs of signs of a text, each once, and how many tenths of its words repeat the one before."""
+    """Hashed word stems, endings and runs of signs of a text, each once, and how many tenths of its words repeat the one before."""
     words = WORDS_AND_SIGNS.findall((text or "").lower())
     if not words:
         return np.zeros(0, np.int32)
     same = sum(map(str.__eq__, words, words[1:])) * 10 // len(words)
-    distinct = {w[:STEM] for w in words}
+    distinct = set(words)
+    for w in [w for w in distinct if len(w) > LONG]:
+        distinct.remove(w)
+        distinct.update(w[at : at + PIECE] for at in range(len(w) - PIECE + 1))
+    distinct = {w[:STEM] for w in distinct} | {f"-{w[STEM:]}" for w in distinct if len(w) > STEM}
     if len(words) >= 20:
         distinct.add(f"repeated {same}")
     return np.fromiter({zlib.crc32(w.encode("utf-8", "replace")) % WEIGHTS for w in distinct}, np.int32)
@@ -68,11 +74,14 @@ def telling(texts: list[np.ndarray], grades: np.ndarray, levels: int) -> np.ndar
     return ((counts - expected) / np.sqrt(expected + 1)).max(0) >= SURPRISE
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood by ever smaller gradient steps with momentum, from features and grades 0, 1, 2, ..."""
-    levels = int(grades.max()) if len(grades) else 0
-    if not levels:  # one grade, or none: every document has it
-        return OrdinalModel(np.zeros(WEIGHTS, np.float32), np.full(max(levels, 1), -np.inf))
+def fit(texts: list[np.ndarray], grades: np.ndarray, levels: int, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
+    """Maximum likelihood by ever smaller gradient steps with momentum, from features and grades 0 to ``levels``.
+
+    A grade that no text has is unlikely for all. Without any texts nothing
+    speaks against the top grade, so every document has it.
+    """
+    if not len(grades):
+        return OrdinalModel(np.zeros(WEIGHTS, np.float32), np.full(levels, -np.inf))
     seen = telling(texts, grades, levels)
     texts = [t[seen[t]] for t in texts]
     column, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -101,8 +110,11 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: flo
     return OrdinalModel(at[:WEIGHTS].astype(np.float32), cuts)
 
 
-def fit_on(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade") -> OrdinalModel:
-    """Fit on at most FIT_ROWS rated documents, picked by a hash of their ids."""
+def fit_on(docs: DataFrame, ratings: DataFrame, levels: int, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade") -> OrdinalModel:
+    """Fit on at most FIT_ROWS rated documents, picked by a hash of their ids, with grades from 0 to ``levels``.
+
+    Ratings without an id or grade, and those of unknown documents, are left out.
+    """
     rated = ratings.select(F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade")).dropna()
     picked = written(rated.orderBy(F.xxhash64("id"), "id", "grade").limit(FIT_ROWS), "ratings")
 
@@ -113,7 +125,7 @@ def fit_on(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = texts.join(picked, "id").select("grade", "text").mapInArrow(hashed, "grade int, features binary").toPandas()
-    return fit([np.frombuffer(f, np.int32) for f in rows["features"]], rows["grade"].to_numpy(int))
+    return fit([np.frombuffer(f, np.int32) for f in rows["features"]], rows["grade"].to_numpy(int), levels)
 
 
 def graded(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
@@ -139,11 +151,15 @@ def graded(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> D
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> OrdinalModel:
     """Fit on the labels: toxic texts have grade 0, texts of low quality 1, and good ones 2."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return fit_on(docs, read(spark, data_dir, "labels").withColumn("grade", grade))
+    return fit_on(docs, read(spark, data_dir, "labels").withColumn("grade", grade), levels=2)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are more likely of the top grade than of a lower one."""
+    """The documents that are more likely of the top grade than of a lower one.
+
+    Null and empty texts are judged by what is usual. Repeated rows share their
+    fate; all columns stay. Without labels every document stays.
+    """
     scored = graded(docs, quality_model(spark, docs, data_dir))
     return scored.where(F.col("top_probability") >= 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -189,12 +189,72 @@ def test_grades_on_held_out_texts():
     grades = np.array([draw.randrange(3) for _ in range(1500)])
     marks = {0: "awful", 1: "### ", 2: ""}  # invented signs of each grade
     texts = [quality.features(" ".join([f"w{draw.randrange(200)}" for _ in range(50)] + [marks[g]])) for g in grades]
-    model = quality.fit(texts[:1000], grades[:1000])
+    model = quality.fit(texts[:1000], grades[:1000], 2)
     scores = np.array([model.weights[t].sum() for t in texts[1000:]])
     assert ((model.tails(scores)[:, -1] >= 0.5) == (grades[1000:] == 2)).mean() > 0.97
     assert np.isfinite(model.tails(np.array([model.score(None), model.score("")]))).all()
 
 
+@pytest.mark.parametrize("missing", [0, 1, 2])
+def test_labels_without_one_of_the_grades(missing):
+    """With invented signs of each grade."""
+    import numpy as np
+
+    from cohortframe.llm import quality
+
+    draw = random.Random(5)
+    grades = np.array([draw.choice([g for g in range(3) if g != missing]) for _ in range(600)])
+    texts = [quality.features(f"w{draw.randrange(50)} " * 30 + ("awful", "###", "fine")[g]) for g in grades]
+    model = quality.fit(texts, grades, 2)
+    top = model.tails(np.array([model.weights[t].sum() for t in texts]))[:, -1]
+    assert ((top >= 0.5) == (grades == 2)).mean() > 0.97
+    assert quality.fit(texts, np.zeros(600, int), 2).tails(np.zeros(1))[0, -1] < 0.1
+    assert quality.fit([], np.zeros(0, int), 2).tails(np.zeros(1))[0, -1] == 1
+
+
+def test_words_count_as_a_whole():
+    from cohortframe.llm.quality import features
+
+    clause = "これは句読点のない長い文章で最後に毒のある言葉"
+    assert set(features("harmless")) != set(features("harmful")) and set(features("walked")) & set(features("walker"))
+    assert set(features(clause + "一二三")) - set(features(clause + "四五六"))
+
+
+def test_stages_keep_what_they_should(spark, tmp_path):
+    """All stages on rows made up for the test: nulls, an empty text, repeated rows, a clashing column, an empty table."""
+    from cohortframe.llm import decontamination, line_dedup, ngram_join, quality
+
+    draw = random.Random(9)
+    words = [f"w{k}" for k in range(3000)]
+
+    def text(n=60):
+        return " ".join(draw.sample(words, n))
+
+    good, passage = [text() for _ in range(90)], text(30)
+    rows = [(i, t, "a") for i, t in enumerate(good)] + [(100 + i, f"{text()} awful", "a") for i in range(90)]
+    rows += [(200, None, None), (201, "", "a"), (202, f"{good[3]} more", "a"), (203, f"{passage} {text(20)}", "a"), (204, f"{good[5]}\n{text()}", "a")]
+    columns = "doc_id long, text string, doc string"
+    docs = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(i, 1, 0) for i in range(90)] + [(100 + i, 1, 1) for i in range(90)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q1", passage), ("q2", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def ids(stage, docs):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        return sorted(r.doc_id for r in found.collect())
+
+    everything = sorted(r[0] for r in rows)
+    good_ones = set(ids(quality.keep_good_documents, docs))
+    assert set(range(90)) <= good_ones and not good_ones & set(range(100, 190))
+    assert ids(quality.keep_good_documents, docs.limit(0)) == ids(decontamination.drop_contaminated, docs.limit(0)) == []
+    assert ids(decontamination.drop_contaminated, docs) == [i for i in everything if i != 203]
+    assert ids(ngram_join.keep_one_of_each, docs.union(docs)) == sorted(2 * [i for i in everything if i != 202])
+    few = docs.where("doc_id < 10 or doc_id >= 200").withColumn("n_chars", docs.doc_id)
+    kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark, few, "").collect()}
+    assert len(kept) == few.count() and kept[200].text is None
+    assert kept[204].text == rows[-1][1].split("\n")[1] and kept[204].n_chars == len(kept[204].text)
+
+
 def test_url_rules_and_empty_urls(spark):
     from cohortframe.llm.url_filter import judged
 
