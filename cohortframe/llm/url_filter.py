@@ -2,9 +2,10 @@
 
 Trees learn from labelled URLs what blocked URLs look like: length, path
 depth, share of digits, character entropy, parameters, and how often URLs with
-the same host suffix were blocked. The suffix rates come from one half of the
-labelled URLs and the trees from the other half, so that a tree cannot read a
-label off its own suffix rate.
+the same host suffix were blocked. That rate leaves out the URL's own domain,
+so the trees can neither read a label off it nor condemn a whole suffix for one
+labelled domain. Both kinds of labels weigh the same, and a URL is blocked only
+where the trees are sure.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cohortframe.llm.inputs import read, written
 
 #: Labelled URLs to learn from, at most.
 FIT_ROWS = 10_000
+#: Probability from which on a URL without a rule is blocked.
+SURE = 0.8
 #: Host and path of a rule, and its verdict.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
@@ -46,31 +49,32 @@ def rule_verdict(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def suffixes(host: str) -> tuple[str, str]:
+def suffix_and_domain(host: str) -> tuple[str, str]:
     parts = host.split(".")
     return parts[-1], ".".join(parts[-2:])
 
 
 @dataclass
 class UrlModel:
-    """Trees and suffix rates; without trees every URL has the probability ``usual``."""
+    """Trees, and for each suffix and domain the number of labelled URLs and of the blocked ones among them."""
 
     trees: GBTClassificationModel | None
-    rates: dict[str, float]
-    usual: float
+    seen: dict[str, tuple[int, int]]
 
 
-def features(rates: dict[str, float], usual: float):
+def features(seen: dict[str, tuple[int, int]]):
     """A function from the URL and its host to the features of the trees."""
 
     def numbers(url: str, host: str) -> list[float]:
-        length = max(len(url), 1)
-        counts = np.array([url.count(c) for c in set(url)] or [1]) / length
-        path, _, query = url.partition("?")
-        last, two = suffixes(host)
+        behind = url.partition("://")[2][len(host) :]  # the characters of a host would give its labels away
+        length = max(len(behind), 1)
+        counts = np.array([behind.count(c) for c in set(behind)] or [1]) / length
+        path, _, query = behind.partition("?")
+        (labelled, blocked), (own, own_blocked) = (seen.get(name, (0, 0)) for name in suffix_and_domain(host))
         return [
-            float(len(url)), float(len(host)), float(host.count(".")), float(max(path.count("/") - 3, 0)), sum(map(str.isdigit, url)) / length,
-            float(-(counts * np.log2(counts)).sum()), float(query.count("=")), float("-" in host), rates.get(last, usual), rates.get(two, rates.get(last, usual)),
+            float(len(behind)), float(len(host)), float(host.count(".")), float(path.count("/")), sum(map(str.isdigit, behind)) / length,
+            float(-(counts * np.log2(counts)).sum()), float(query.count("=")), float(sum(map(str.isdigit, host))), float("-" in host),
+            (blocked - own_blocked + 1) / (labelled - own + 2),
         ]
 
     @F.pandas_udf("array<double>")
@@ -83,22 +87,19 @@ def features(rates: dict[str, float], usual: float):
 def fit(labelled: DataFrame) -> UrlModel:
     """Learn from ``labelled`` (``url``, ``host``, ``blocked`` as 0 or 1): at most FIT_ROWS rows, picked by a hash.
 
-    Without labels of both kinds there are no trees, and the probability is the
-    share of blocked labels (0 if there are none).
+    Without labels of both kinds there are no trees.
     """
-    order = F.xxhash64("url")
-    some = written(labelled.dropna().orderBy(order, "url").limit(FIT_ROWS).withColumn("half", F.pmod(order, F.lit(2))).coalesce(1), "labelled_urls")
-    own = some.select("host", "blocked", "half").toPandas()  # bounded by FIT_ROWS
-    usual = float(own["blocked"].mean()) if len(own) else 0.0
-    seen: dict[str, list[int]] = {}
-    for host, blocked in own.loc[own["half"] == 0, ["host", "blocked"]].itertuples(index=False):
-        for suffix in suffixes(host):
-            seen.setdefault(suffix, []).append(blocked)
-    rates = {s: (sum(b) + 2 * usual) / (len(b) + 2) for s, b in seen.items()}
-    train = some.where("half = 1").select(array_to_vector(features(rates, usual)("url", "host")).alias("features"), F.col("blocked").cast("double").alias("label"))
-    if own.loc[own["half"] == 1, "blocked"].nunique() < 2:
-        return UrlModel(None, {}, usual)
-    return UrlModel(GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(train), rates, usual)
+    some = written(labelled.dropna().orderBy(F.xxhash64("url"), "url").limit(FIT_ROWS).coalesce(1), "labelled_urls")
+    own = some.select("host", "blocked").toPandas()  # bounded by FIT_ROWS
+    if own["blocked"].nunique() < 2:
+        return UrlModel(None, {})
+    names = own.assign(name=[sorted(set(suffix_and_domain(h))) for h in own["host"]]).explode("name")
+    counts = names.groupby("name")["blocked"].agg(["size", "sum"])
+    seen = {name: (int(n), int(blocked)) for name, n, blocked in counts.itertuples()}
+    share = float(own["blocked"].mean())
+    weight = F.when(F.col("blocked") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    train = some.select(array_to_vector(features(seen)("url", "host")).alias("features"), F.col("blocked").cast("double").alias("label"), weight.alias("weight"))
+    return UrlModel(GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(train), seen)
 
 
 def judged(pages: DataFrame, rules=RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -106,6 +107,8 @@ def judged(pages: DataFrame, rules=RULES, id_column: str = "page_id", url_column
 
     URLs that a rule decides are the labelled ones. Null URLs and URLs without
     ``://`` have an empty host and path; the trees judge them like any other.
+    Without labels of both kinds nothing is known of URLs without a rule: their
+    probability is 0.5 and they are allowed.
     Repeated rows are judged alike; other columns are ignored.
     """
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"))
@@ -114,11 +117,11 @@ def judged(pages: DataFrame, rules=RULES, id_column: str = "page_id", url_column
     ruled = parts.withColumns({"rule": rule, "said": verdict})
     model = fit(ruled.where("said is not null").select("url", "host", (F.col("said") == "block").cast("int").alias("blocked")))
     if model.trees is None:
-        scored = ruled.withColumn("chance", F.lit(model.usual))
+        scored = ruled.withColumn("chance", F.lit(0.5))
     else:
-        ready = ruled.withColumn("features", array_to_vector(features(model.rates, model.usual)("url", "host")))
+        ready = ruled.withColumn("features", array_to_vector(features(model.seen)("url", "host")))
         scored = model.trees.transform(ready).withColumn("chance", vector_to_array("probability")[1])
-    learned = F.when(F.col("chance") >= 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("chance") >= SURE, "block").otherwise("allow")
     return scored.select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("said", learned).alias("verdict"), F.col("chance").alias("block_probability"))
 
 
