@@ -17,6 +17,7 @@ another name; only the file of the attempt that Spark accepted is listed.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,11 @@ from cohortframe.session import run_folder
 DOCUMENTS_PER_READ = 20_000
 #: Remembered words of a Python worker; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 5_000
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
+WHITE = re.compile(r"\s")
 
 
 class WordEncoder(dict):
@@ -48,18 +54,31 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.number = number_type(self.tokenizer.get_vocab_size())
+        self.begins = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
     def packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.number).tobytes() for e in found]
 
+    def learn(self, words: list[str]) -> None:
+        """Encode ``words`` without white space as one text; each begins at a token that begins with a space."""
+        starts = range(0, len(words), WORDS_AT_ONCE)
+        texts = ["".join(f" {w}" for w in words[at : at + WORDS_AT_ONCE]) for at in starts]
+        for at, packed in zip(starts, self.packed(texts), strict=True):
+            ids = np.frombuffer(packed, self.number)
+            cuts = [*(np.flatnonzero(self.begins[ids]) * ids.itemsize).tolist(), len(packed)]
+            self.update(zip(words[at : at + WORDS_AT_ONCE], [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. No piece goes on over a space after a word, so texts are cut there."""
         cut = [cut_at_spaces(text) for text in texts]
         if len(self) > REMEMBERED:
             self.clear()
         new = list(set().union(*(words[1:] for words in cut)).difference(self))
-        self.update(zip(new, self.packed([f" {w}" for w in new]), strict=True))
+        self.learn([w for w in new if w and not WHITE.search(w)])
+        other = [w for w in new if w not in self]
+        self.update(zip(other, self.packed([f" {w}" for w in other]), strict=True))
         firsts = self.packed([words[0] for words in cut])
         return [first + b"".join(map(self.__getitem__, words[1:])) for first, words in zip(firsts, cut, strict=True)]
 

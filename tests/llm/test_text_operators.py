@@ -309,3 +309,39 @@ def test_shingles_ignore_case_and_kind_of_white_space():
     from cohortframe.llm.ngram_join import shingles
 
     assert shingles(b"a b c d e f").tolist() == shingles(b"A B\tc d\ne f ").tolist()
+
+
+def test_urls_of_unseen_domains(spark):
+    """URLs made up for the test: blocked ones are long, full of digits and parameters, whatever their domain."""
+    from cohortframe.llm.url_filter import judged
+
+    rules = [(f"{kind}{i}.{end}", "/", verdict) for i in range(3) for end in ("com", "org") for kind, verdict in (("win", "block"), ("lib", "allow"))]
+
+    def url(host: str, i: int, bad: bool) -> str:
+        return f"http://{host}/{i * 7919 % 100000}/{i * 104729}?a={i}&b={i * 31}&c=9" if bad else f"http://{host}/books/{'abcdefgh'[i % 8]}/page"
+
+    rows = [(i, url(host, i, verdict == "block")) for i, (host, _, verdict) in enumerate(rules * 60)]
+    unseen = [(10_000 + i, url(f"new{i % 9}.com", i + 3, i % 2 == 0)) for i in range(200)]
+    found = {r.page_id: r for r in judged(spark.createDataFrame(rows + unseen, "page_id long, url string"), rules).collect()}
+    right = [found[i].rule is None and found[i].verdict == ("allow" if i % 2 else "block") for i, _ in unseen]
+    assert sum(right) >= 190
+
+    # One blocked .com domain says nothing of other ones.
+    rules = (("bad.com", "/", "block"), ("old.org", "/", "allow"))
+    rows = [(i, f"http://{('bad.com', 'old.org', 'new.com')[i % 3]}/{i // 3}") for i in range(300)]
+    found = judged(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null")
+    assert {r.verdict for r in found.collect()} == {"allow"}
+
+
+def test_words_are_encoded_like_whole_texts():
+    """Random texts of awkward characters, made up for the test."""
+    from random import Random
+
+    from cohortframe.llm.inputs import tokenizer_file
+    from cohortframe.llm.token_files import WordEncoder
+
+    draw, signs = Random(3), ["a", "B", " ", "  ", "\n", "\t", "\xa0", "'s", "é", "e\u0301", "中", "12", ".", "\x1c", "<|endoftext|>", "\r\n", "🙂"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(3000)]
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    assert encoder.encode(texts) == encoder.packed(texts)
+    assert encoder.encode(texts[::-1]) == encoder.packed(texts[::-1])
