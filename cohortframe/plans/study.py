@@ -25,6 +25,7 @@ from cohortframe.operators import reports as rep
 from cohortframe.operators import returns as ret
 from cohortframe.operators import spatial as sp
 from cohortframe.operators.ratios import adjusted_rate_ratios as adjusted_ratios
+from cohortframe.operators.standardized import area_patient_ratios as ratios_by_area
 from cohortframe.session import checkpointed, run_folder
 from cohortframe.sources.sinks import read_report_csv, write_report_csv, write_table, write_table_and_read
 from cohortframe.sources.tables import Tables
@@ -560,6 +561,16 @@ def address_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.with_area(addr.address_dimension(s.linked, s.p))
 
 
+def area_patient_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per home area against those its people's ages and genders suggest; everyone in the registry counts."""
+    s = Study(spark, data_dir)
+    patients = s.cohorts.select("person_id").distinct().withColumn("patient", F.lit(True))
+    people = s.with_area(s.t.persons.select("person_id", "gender", "birth_date", *KEY)).join(patients, "person_id", "left")
+    unknown = F.lit(s.p.unknown_label)
+    area = F.when(addr.address_excluded(F.col("street"), s.p), unknown).otherwise(F.coalesce("area", unknown))
+    return ratios_by_area(people.withColumn("area", area))
+
+
 def study_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard dataset; the run also publishes the grade report and the stratum report."""
     return Study(spark, data_dir).release(run_folder(spark, "study_release"))
