@@ -4,15 +4,15 @@ A byte is removed if it lies in a string of LENGTH bytes that also starts
 earlier: in a document of a smaller id, or before in the same one.
 
 Texts are cut into runs of windows (strings of LENGTH bytes) that have their
-smallest 16-byte hash at one place. Equal windows have it at equal distance,
-so they lie in runs of one key, and never twice in one run:
+smallest ANCHOR-byte hash at one place. Equal windows have it at equal
+distance, so they lie in runs of one key, and never twice in one run:
 
 - a run that is equal to an earlier run is repeated as a whole;
 - where different runs have one key, each is taken where it first stands, and
   its windows are compared one by one.
 
-Both comparisons are grouped minima of places, which Spark combines before the
-shuffle, so a passage in a third of all documents is no large group.
+Runs and windows are shuffled once each, equal runs of a batch of texts as one
+row, and only those with company are written. Anchors are long enough that unrelated texts hardly ever share one.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortframe.llm.inputs import read, written
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 100
+#: Bytes of the string that a run is known by; a power of two.
+ANCHOR = 32
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -36,7 +38,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the 16 bytes and of the LENGTH bytes that start at each place, by doubling."""
+    """Hash of the ANCHOR bytes and of the LENGTH bytes that start at each place, by doubling."""
     spans = {1: mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1))}
     size = 1
     while size * 2 <= LENGTH:
@@ -49,7 +51,7 @@ def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         if at + size <= LENGTH:
             whole = mixed(whole * np.uint64(5) + spans[size][at : at + count])
             at += size
-    return spans[16], whole
+    return spans[ANCHOR], whole
 
 
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -68,7 +70,7 @@ def runs(text: bytes | None) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 4
     short, whole = window_hashes(text)
     low = np.uint64(0xFFFFFFFF)
-    at = smallest(short & ~low | np.arange(len(short), dtype=np.uint64), LENGTH - 15) & low  # the first of the smallest
+    at = smallest(short & ~low | np.arange(len(short), dtype=np.uint64), LENGTH - ANCHOR + 1) & low  # the first of the smallest
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.append(first[1:], len(at)) - 1
     key = short[at[first]]
@@ -77,38 +79,64 @@ def runs(text: bytes | None) -> tuple[np.ndarray, ...]:
     return first, last, key.view(np.int64), mixed(content + (last - first).astype(np.uint64)).view(np.int64)
 
 
-def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def some_rows(batches: Iterator[pa.RecordBatch], count: int = 200) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            first, last, key, content = runs(text)
-            if len(first):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), doc)), *map(pa.array, (first, last, key, content))], ["doc", "first", "last", "key", "content"])
+        for at in range(0, batch.num_rows, count):
+            yield batch.slice(at, count)
+
+
+def spans_of(column: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """First and last windows of each row's spans; none for null."""
+    first, last = (f.to_numpy() for f in column.flatten().flatten())
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy())[:-1]
+    return list(zip(np.split(first, ends), np.split(last, ends), strict=True))
+
+
+def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of the given texts; equal ones of a batch are one row, with the later ones in ``copies``."""
+    for some in some_rows(batches, 1000):
+        found = [runs(text) for text in some.column(1).to_pylist()]
+        first, last, key, content = (np.concatenate(c) for c in zip(*found, strict=True))
+        docs = some.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+        doc = docs.fill_null(-(1 << 63)).to_numpy()
+        order = np.lexsort((first, doc, content))
+        starts = np.flatnonzero(np.append(True, np.diff(content[order]) != 0)[: len(order)])
+        heads = order[starts]
+        head = np.repeat(heads, np.diff(np.append(starts, len(order))))
+        later = (doc[order] != doc[head]) | (first[order] != first[head])
+        ends = np.append(0, np.cumsum(later))[np.append(starts, len(order))]
+        places = pa.RecordBatch.from_arrays([docs, pa.array(first), pa.array(last)], ["doc", "first", "last"])
+        copies = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places.take(pa.array(order[later])).to_struct_array())
+        columns = [*places.take(pa.array(heads)).columns, pa.array(key[heads]), pa.array(content[heads]), copies]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "last", "key", "content", "copies"])
 
 
 def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and place of every window in the given runs of a text."""
-    for batch in batches:
-        for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            whole = window_hashes(text)[1]
-            at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-            yield pa.RecordBatch.from_arrays([pa.array(whole[at].view(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at)], ["window", "doc", "first"])
+    for some in some_rows(batches):
+        places, hashes = [], []
+        for text, spans in zip(some.column(1).to_pylist(), spans_of(some.column(2)), strict=True):
+            places.append(np.concatenate([np.arange(a, b + 1) for a, b in zip(*spans, strict=True)]))
+            hashes.append(window_hashes(text)[1][places[-1]].view(np.int64))
+        docs = some.column(0).take(pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places])))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), docs, pa.array(np.concatenate(places))], ["window", "doc", "first"])
 
 
 def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the bytes of their repeated windows."""
-    for batch in batches:
-        ids, kept, sizes, counts = [], [], [], []
-        for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            edges = np.zeros(len(text) + 1, np.int64)
-            for s in spans or ():
-                edges[s["first"]] += 1
-                edges[s["last"] + LENGTH] -= 1
+    for some in some_rows(batches):
+        kept, sizes, counts = [], [], []
+        for text, (first, last) in zip(some.column(1).to_pylist(), spans_of(some.column(2)), strict=True):
+            sizes.append(len(text))
+            if not len(first):
+                kept.append(text)
+                counts.append(0)
+                continue
+            edges = np.bincount(first, minlength=len(text) + 1) - np.bincount(last + LENGTH, minlength=len(text) + 1)
             gone = np.cumsum(edges[:-1]) > 0
-            ids.append(doc)
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
-            sizes.append(len(text))
-            counts.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
-        yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64()), "n_spans": pa.array(counts, pa.int64())})
+            counts.append(int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0]))
+        yield pa.RecordBatch.from_arrays([some.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], ["id", "kept", "n_bytes", "n_spans"])
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,16 +147,17 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stay whole.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    found = written(texts.mapInArrow(run_rows, "doc long, first long, last long, key long, content long"), "window_runs")
-    classes = found.groupBy("content").agg(F.min(F.struct("doc", "first", "last")).alias("start"), F.first("key").alias("key"), F.count("*").alias("n"))
-    classes = written(classes, "run_classes")
-    again = found.join(classes.where("n > 1").select("content", "start"), "content").where("struct(doc, first, last) <> start").select("doc", "first", "last")
-    mixed_keys = classes.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
-    compared = classes.join(mixed_keys, "key").select("start.*").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    windows = written(texts.join(compared, "doc").mapInArrow(window_rows, "window long, doc long, first long"), "windows")
-    earliest = windows.groupBy("window").agg(F.min(F.struct("doc", "first")).alias("start"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(earliest, "window").where("struct(doc, first) <> start").select("doc", "first", F.col("first").alias("last"))
-    spans = written(again.union(later).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated_spans")
+    found = texts.mapInArrow(run_rows, "doc long, first long, last long, key long, content long, copies array<struct<doc: long, first: long, last: long>>")
+    one_key, one_content = Window.partitionBy("key"), Window.partitionBy("key", "content").orderBy("doc", "first")
+    found = found.withColumn("mixed", F.min("content").over(one_key) < F.max("content").over(one_key)).withColumn("again", F.rank().over(one_content) > 1)
+    found = found.select("doc", "first", "last", "again", F.expr("mixed and not again").alias("compared"), "copies")
+    found = written(found.where("again or compared or size(copies) > 0"), "shared_runs")
+    compared = found.where("compared").groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    windows = texts.join(compared, "doc").mapInArrow(window_rows, "window long, doc long, first long")
+    later = windows.withColumn("place", F.rank().over(Window.partitionBy("window").orderBy("doc", "first"))).where("place > 1")
+    again = found.where("again").select("doc", "first", "last").union(found.select(F.inline("copies")))
+    again = again.union(later.select("doc", "first", F.col("first").alias("last")))
+    spans = written(again.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated_spans")
     kept = texts.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(remaining, "id long, kept binary, n_bytes long, n_spans long")
     return kept.withColumnRenamed("id", id_column)
 

@@ -66,6 +66,19 @@ def test_repeated_bytes(docs, empty):
     assert without_repeats(empty).collect() == []
 
 
+def test_unrelated_texts_leave_little_on_disk(spark, tmp_path, monkeypatch):
+    """Random words, made up for the test: nothing is repeated, so next to nothing needs to be written."""
+    from cohortframe.llm import inputs
+    from cohortframe.llm.substring_dedup import without_repeats
+
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(400)}" for _ in range(1000)) for _ in range(200)]
+    monkeypatch.setattr(inputs, "run_folder", lambda spark, name: f"{tmp_path}/{name}")
+    found = without_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted(bytes(r.kept).decode() for r in found) == sorted(texts)
+    assert 5 * sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+
+
 def test_benchmark_windows(spark, docs, empty):
     from cohortframe.llm.decontamination import contamination
 
