@@ -133,7 +133,8 @@ def start_monthly_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.write.mode("append").partitionBy("month").parquet(sink_dir)
+            # Each month in one task, or every task would add a file to every month, all of which the driver lists.
+            batch.repartition("month").write.mode("append").partitionBy("month").parquet(sink_dir)
             if table is None:
                 return
             months = [r[0] for r in batch.select("month").distinct().collect()]

@@ -73,6 +73,16 @@ def test_dedup_and_monthly_streams_match_batch(spark, odd_dir):
     assert _rows(feed.read_monthly_table(spark, f"{out}/months")) == _rows(monthly)
 
 
+def test_a_micro_batch_adds_one_file_to_a_month(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    out = run_folder(spark, "test_month_files")
+    t.visits.coalesce(1).write.parquet(f"{out}/landing")
+    stream = feed.read_feed(spark, f"{out}/landing")
+    feed.start_monthly_counts(stream, t.persons, t.demographics, t.dx_categories, f"{out}/monthly", f"{out}/checkpoint").awaitTermination()
+    months = [f.rsplit("/", 2)[1] for f in spark.read.parquet(f"{out}/monthly").inputFiles()]
+    assert months and len(months) == len(set(months))
+
+
 def test_upsert_any_split_and_rerun(spark, odd_dir):
     visits = read_table(spark, odd_dir, "visits")
     expected = _rows(merge_latest(visits, ["encounter_id"], "loaded_at"))
