@@ -17,11 +17,11 @@ another name; only the file of the attempt that Spark accepted is listed.
 
 from __future__ import annotations
 
-import re
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,50 +37,54 @@ from cohortframe.session import run_folder
 
 #: Documents that one reading task takes from a part.
 DOCUMENTS_PER_READ = 20_000
-#: Remembered words of a Python worker; beyond it the memory starts anew.
+#: Remembered words of a Python worker; beyond it the later half is forgotten, as frequent words come early.
 REMEMBERED = 1_000_000
-#: New words that are encoded as one text.
-WORDS_AT_ONCE = 5_000
+#: New words that are encoded as one text; longer texts take more time for each word.
+WORDS_AT_ONCE = 500
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
-WHITE = re.compile(r"\s")
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Packed ids of words that follow a space; unknown words of a batch are encoded together."""
 
     def __init__(self, tokenizer_json: bytes):
-        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.number = number_type(self.tokenizer.get_vocab_size())
         self.begins = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
         self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+        # A plain dict: to take away the keys of any other mapping, a set walks through all of them.
+        self.known: dict[str, bytes] = {}
 
     def packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.number).tobytes() for e in found]
 
     def learn(self, words: list[str]) -> None:
-        """Encode ``words`` without white space as one text; each begins at a token that begins with a space."""
-        starts = range(0, len(words), WORDS_AT_ONCE)
-        texts = ["".join(f" {w}" for w in words[at : at + WORDS_AT_ONCE]) for at in starts]
-        for at, packed in zip(starts, self.packed(texts), strict=True):
+        """Encode ``words`` as one text; each begins at a token that begins with a space.
+
+        They have no space inside, and no white space at either end.
+        """
+        parts = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        for part, packed in zip(parts, self.packed([f" {' '.join(part)}" for part in parts]), strict=True):
             ids = np.frombuffer(packed, self.number)
             cuts = [*(np.flatnonzero(self.begins[ids]) * ids.itemsize).tolist(), len(packed)]
-            self.update(zip(words[at : at + WORDS_AT_ONCE], [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
+            self.known.update(zip(part, [packed[a:b] for a, b in pairwise(cuts)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. No piece goes on over a space after a word, so texts are cut there."""
         cut = [cut_at_spaces(text) for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list(set().union(*(words[1:] for words in cut)).difference(self))
-        self.learn([w for w in new if w and not WHITE.search(w)])
-        other = [w for w in new if w not in self]
-        self.update(zip(other, self.packed([f" {w}" for w in other]), strict=True))
-        firsts = self.packed([words[0] for words in cut])
-        return [first + b"".join(map(self.__getitem__, words[1:])) for first, words in zip(firsts, cut, strict=True)]
+        firsts = self.packed([words.pop(0) for words in cut])
+        if len(self.known) > REMEMBERED:
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = set().union(*cut).difference(self.known)
+        plain = new.intersection(" ".join(new).split())  # neither empty nor with white space inside
+        plain.update([w for w in new - plain if w and " " not in w and w == w.strip()])
+        self.learn(list(plain))
+        other = list(new - plain)
+        self.known.update(zip(other, self.packed([f" {w}" for w in other]), strict=True))
+        return [first + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, cut, strict=True)]
 
 
 def number_type(vocabulary: int) -> str:
@@ -89,7 +93,8 @@ def number_type(vocabulary: int) -> str:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: bytes) -> WordEncoder:
-    """One encoder for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker, which encodes in one thread, as a task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_json)
 
 

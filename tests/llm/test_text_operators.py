@@ -358,3 +358,36 @@ def test_words_are_encoded_like_whole_texts():
     encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
     assert encoder.encode(texts) == encoder.packed(texts)
     assert encoder.encode(texts[::-1]) == encoder.packed(texts[::-1])
+
+
+def test_remembered_words_do_not_slow_down_the_encoder():
+    """Words made up for the test."""
+    from time import process_time
+
+    from cohortframe.llm.inputs import tokenizer_file
+    from cohortframe.llm.token_files import WordEncoder
+
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+
+    def seconds() -> float:
+        began = process_time()
+        for _ in range(200):
+            encoder.encode(["a few known words"])
+        return process_time() - began
+
+    encoder.encode(["a few known words"])
+    before = seconds()
+    encoder.encode(["x " + " ".join(f"w{i}" for i in range(300_000))])
+    assert seconds() < 5 * before + 0.1
+
+
+def test_encoder_forgets_words_beyond_its_memory(monkeypatch):
+    from cohortframe.llm import token_files
+    from cohortframe.llm.inputs import tokenizer_file
+
+    monkeypatch.setattr(token_files, "REMEMBERED", 100)
+    encoder = token_files.WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for at in range(0, 400, 40):
+        texts = ["x " + " ".join(f"w{i}" for i in range(at, at + 40))]
+        assert encoder.encode(texts) == encoder.packed(texts)
+        assert len(encoder.known) <= 140
